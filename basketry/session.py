@@ -69,7 +69,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Falls back to the folder given to ``SparkContext.setCheckpointDir`` (whose
     last path element is a per-application id, dropped here so that stream
-    checkpoints stay stable across restarts).
+    checkpoints stay stable across restarts). When neither is set, uses
+    ``<warehouse>/_checkpoints`` and sets it as the session's checkpoint folder.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -77,10 +78,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return _strip_slash(current).rsplit("/", 1)[0]
-    raise RuntimeError(
-        "No checkpoint folder: set spark.checkpoint.dir to a shared folder "
-        "(or call SparkContext.setCheckpointDir) before running this job"
-    )
+    # unset: keep checkpoints beside the stored tables, which are shared too
+    fallback = f"{warehouse_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(fallback)
+    return fallback
 
 
 def materialize(df: DataFrame) -> DataFrame:

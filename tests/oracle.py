@@ -22,7 +22,9 @@ def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for table in TABLES:
         path = Path(source_dir) / f"{table}.parquet"
-        if path.exists():
+        if path.is_dir():
+            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}/*.parquet')")
+        elif path.exists():
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     cursor = con.execute(sql)
     names = [d[0] for d in cursor.description]
