@@ -9,20 +9,51 @@ Plan shape, for scale:
 * Dimensions are joined to each other before they meet the fact table
   (products with categories or sellers), so the order lines are joined once.
   Dimension columns are projected to what the output needs first.
-* No join names a strategy. Spark broadcasts a side whose estimated size is
-  under ``spark.sql.autoBroadcastJoinThreshold`` (a checked bound) and
-  otherwise sort-merge joins; with AQE it re-plans from measured sizes and
-  splits a skewed partition (the best-selling product's lines) into several
-  tasks. Aggregating reports avoid the row-level joins altogether; see
+* A dimension (products with their category or seller, customers) is
+  broadcast only after counting that it has at most
+  ``basketry.broadcast.maxRows`` rows (default 1,000,000); the count stops
+  at that bound, so checking a large table is cheap. Beyond it the join is
+  a sort-merge join, where AQE splits a skewed partition (the best-selling
+  product's lines) into several tasks. The fact side is never broadcast:
+  without statistics Spark may estimate a joined dimension as larger than
+  the order lines and broadcast the lines, which the merge hint prevents.
+* Joins between two fact tables (lines and orders) are left to Spark.
+* Aggregating reports avoid the row-level joins altogether; see
   :mod:`basketry.operators.revenue`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketry.functions import columns as C
 
+BROADCAST_ROWS_CONF = "basketry.broadcast.maxRows"
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_row_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def has_at_most(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has at most ``rows`` rows; reads no more than rows + 1 per partition."""
+    return df.limit(rows + 1).count() <= rows
+
+
+def join_dimension(fact: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension, broadcasting the dimension only when it is small.
+
+    The size is checked by a bounded count; a larger dimension is joined with
+    a sort-merge join, and the fact table is never the broadcast side.
+    """
+    if has_at_most(dimension, broadcast_row_limit(dimension)):
+        return fact.join(F.broadcast(dimension), keys, how)
+    return fact.hint("merge").join(dimension, keys, how)
+
 
 def with_line_total(items: DataFrame) -> DataFrame:
     """Order lines with ``line_total``, derived unless already present."""
@@ -34,29 +65,33 @@ def with_line_total(items: DataFrame) -> DataFrame:
 def lines_with_product(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each order line with the name of the product it sold."""
     lines = with_line_total(items)
-    return lines.join(products.select("product_id", "product_name"), "product_id").select(
+    return join_dimension(lines, products.select("product_id", "product_name"), "product_id").select(
         "order_id", "product_id", "product_name", "quantity", "price_at_purchase", "line_total"
     )
 
 
 def orphan_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """Order lines whose product id is NULL or names no product."""
-    return items.select("order_id", "product_id", "quantity", "price_at_purchase").join(
-        products.select("product_id"), "product_id", "left_anti"
-    ).select("order_id", "product_id", "quantity", "price_at_purchase")
+    catalogue = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    lines = items.select("order_id", "product_id", "quantity", "price_at_purchase")
+    return join_dimension(lines, catalogue, "product_id", "left_anti").select(
+        "order_id", "product_id", "quantity", "price_at_purchase"
+    )
 
 
 def product_categories(products: DataFrame, categories: DataFrame) -> DataFrame:
     """(product_id, product_name, category_name): products that have a known category."""
-    return products.select("product_id", "product_name", "category_id").join(
-        categories.select("category_id", "category_name"), "category_id"
+    return join_dimension(
+        products.select("product_id", "product_name", "category_id"),
+        categories.select("category_id", "category_name"),
+        "category_id",
     ).select("product_id", "product_name", "category_name")
 
 
 def lines_with_category(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Order lines with their product name and category name."""
     lines = with_line_total(items)
-    return lines.join(product_categories(products, categories), "product_id").select(
+    return join_dimension(lines, product_categories(products, categories), "product_id").select(
         "order_id", "product_id", "product_name", "quantity", "price_at_purchase", "line_total", "category_name"
     )
 
@@ -74,8 +109,10 @@ def lines_with_order(
 def _orders_with_customers(orders: DataFrame, customers: DataFrame, order_cols: list[str], customer_cols: list[str]) -> DataFrame:
     # orders are fewer than lines: attach the customer to the orders first,
     # then the lines meet one table on order_id
-    return orders.select("order_id", "customer_id", *order_cols).join(
-        customers.select("customer_id", *customer_cols), "customer_id"
+    return join_dimension(
+        orders.select("order_id", "customer_id", *order_cols),
+        customers.select("customer_id", *customer_cols),
+        "customer_id",
     )
 
 
@@ -117,10 +154,10 @@ def customer_order_lines(customers: DataFrame, orders: DataFrame, items: DataFra
 def lines_with_seller(items: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Order lines with the product and the seller who lists it."""
     lines = with_line_total(items)
-    listed = products.select("product_id", "product_name", "seller_id").join(
-        sellers.select("seller_id", "seller_name"), "seller_id"
+    listed = join_dimension(
+        products.select("product_id", "product_name", "seller_id"), sellers.select("seller_id", "seller_name"), "seller_id"
     )
-    return lines.join(listed, "product_id").select(
+    return join_dimension(lines, listed, "product_id").select(
         "order_id", "product_id", "product_name", "seller_id", "seller_name",
         "quantity", "price_at_purchase", "line_total",
     )
@@ -132,7 +169,7 @@ def order_snowflake(
     """One denormalised row per matching customer, order, line, product and category."""
     lines = with_line_total(items).select("order_id", "product_id", "quantity", "line_total")
     buyers = _orders_with_customers(orders, customers, ["order_date", "order_status"], ["name"])
-    return buyers.join(lines, "order_id").join(product_categories(products, categories), "product_id").select(
+    return join_dimension(buyers.join(lines, "order_id"), product_categories(products, categories), "product_id").select(
         "customer_id", "name", "order_id", "order_date", "order_status",
         "product_id", "product_name", "category_name", "quantity", "line_total",
     )

@@ -9,10 +9,12 @@ pieces:
 
 1. Collapse the rows to distinct (group, value) pairs with their multiplicity.
    A value shared by many rows becomes one row, so no later step is skewed.
-2. Cut each group's distinct values into about ``buckets`` ranges at
-   approximate quantiles. Only these boundaries are materialized (collected
-   when there is no group, else checkpointed), so every later use sees the
-   same cut. A bucket depends only on the value, so ties stay together.
+2. Cut each group's values into about ``buckets`` ranges at approximate
+   quantiles. Only these boundaries are materialized (observed while the
+   input is checkpointed when there is no group, else checkpointed per
+   group), so every later use sees the same cut. A bucket depends only on the
+   value, so ties stay together; a value holding many rows gets a bucket of
+   its own.
 3. Count rows per (group, bucket); a window over at most ``buckets + 1``
    rows per group turns them into the number of rows in better buckets.
 4. Inside each bucket a window over its distinct values adds the rows with a
@@ -27,7 +29,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from basketry.session import materialize
@@ -55,6 +59,7 @@ def rank_by(
     rank_col: str = "rank",
     buckets: int = 128,
     accuracy: int = 10000,
+    materialize_input: bool = True,
 ) -> DataFrame:
     """Add ``rank_col`` (INT): SQL ``rank()`` of ``value`` within ``partition_by``.
 
@@ -63,10 +68,21 @@ def rank_by(
     """
     keys = list(partition_by)
     v = F.col(value)
-
-    distinct = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_N))
     fractions = [i / buckets for i in range(1, buckets)]
     quantiles = F.percentile_approx(v, fractions, accuracy).alias(_BOUNDS)
+    found = None
+    if materialize_input:
+        # The rows to rank are usually an aggregate, far smaller than its
+        # inputs: store them once rather than recompute them for each pass.
+        # Without groups, the same job observes the quantile boundaries.
+        if keys:
+            df = materialize(df)
+        else:
+            observed = Observation(f"rank_bounds_{uuid.uuid4().hex[:8]}")
+            df = materialize(df.observe(observed, quantiles))
+            found = observed.get[_BOUNDS]
+
+    distinct = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_N))
 
     if keys:
         bounds = materialize(distinct.groupBy(*keys).agg(quantiles))
@@ -74,7 +90,9 @@ def rank_by(
             _B, _bucket_of(v, F.col(_BOUNDS), descending, buckets)
         ).drop(_BOUNDS)
     else:
-        found = distinct.agg(quantiles).first()[0] or []
+        if found is None:
+            found = distinct.agg(quantiles).first()[0]
+        found = found or []
         element_type = df.schema[value].dataType.simpleString()
         literal = F.array(*[F.lit(x) for x in found]).cast(f"array<{element_type}>")
         bucketed = distinct.withColumn(_B, _bucket_of(v, literal, descending, buckets))

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry import schemas
 from basketry.operators import joins, merge, quality, revenue
 from basketry.operators.silver import SILVER_BUILDERS
 from basketry.sources import raw
+from basketry.sources.literal import literal_rows
 from basketry.sources.warehouse import Warehouse
 
 GOLD_CATEGORY_REVENUE = "gold_category_revenue"
@@ -25,53 +27,47 @@ GOLD_CUSTOMER_ORDERS_DETAILS = "gold_customer_orders_details"
 ORDER_CHANGE_IDS = "order_change_ids"
 
 
-def _count_rows(warehouse: Warehouse, layer: str | None, names: list[str]) -> DataFrame:
-    """(layer?, table_name, row_count) of stored tables, read back from storage."""
-    parts = []
-    for name in names:
-        counted = warehouse.read(name).agg(F.count(F.lit(1)).alias("row_count"))
-        cols = [F.lit(name).alias("table_name"), "row_count"]
-        if layer is not None:
-            cols.insert(0, F.lit(layer).alias("layer"))
-        parts.append(counted.select(*cols))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def counts_frame(spark: SparkSession, counts: dict[str, int], layer: str | None = None) -> DataFrame:
+    """(layer?, table_name, row_count) rows from counts observed while writing."""
+    fields = [T.StructField("table_name", T.StringType()), T.StructField("row_count", T.LongType())]
+    if layer is None:
+        return literal_rows(spark, list(counts.items()), T.StructType(fields))
+    return literal_rows(
+        spark,
+        [(layer, name, rows) for name, rows in counts.items()],
+        T.StructType([T.StructField("layer", T.StringType()), *fields]),
+    )
 
 
-def land_bronze(spark: SparkSession, source_dir: str, warehouse: Warehouse, entities=schemas.ENTITY_ORDER) -> list[str]:
+def land_bronze(
+    spark: SparkSession, source_dir: str, warehouse: Warehouse, entities=schemas.ENTITY_ORDER
+) -> dict[str, int]:
     """Read each raw table against its declared schema and store it unchanged.
 
-    A schema mismatch fails before anything is written for that table.
+    Every schema is checked before anything is written. The tables are
+    independent, so they are written concurrently. Returns rows per table.
     """
-    written = []
-    for entity in entities:
-        df = raw.read_raw_table(spark, source_dir, entity)
-        warehouse.write(df, schemas.bronze_name(entity))
-        written.append(schemas.bronze_name(entity))
-    return written
+    frames = {schemas.bronze_name(e): raw.read_raw_table(spark, source_dir, e) for e in entities}
+    return warehouse.write_all(frames)
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
     """Land the seven bronze tables; (table_name, row_count) per table."""
-    return _count_rows(warehouse, None, land_bronze(spark, source_dir, warehouse))
+    return counts_frame(spark, land_bronze(spark, source_dir, warehouse))
 
 
-def build_silver(warehouse: Warehouse, entities=schemas.ENTITY_ORDER) -> list[str]:
-    """Derive silver tables from the stored bronze tables."""
-    written = []
-    for entity in entities:
-        bronze = warehouse.read(schemas.bronze_name(entity))
-        warehouse.write(SILVER_BUILDERS[entity](bronze), schemas.silver_name(entity))
-        written.append(schemas.silver_name(entity))
-    return written
+def build_silver(warehouse: Warehouse, entities=schemas.ENTITY_ORDER) -> dict[str, int]:
+    """Derive silver tables from the stored bronze tables; returns rows per table."""
+    frames = {
+        schemas.silver_name(e): SILVER_BUILDERS[e](warehouse.read(schemas.bronze_name(e))) for e in entities
+    }
+    return warehouse.write_all(frames)
 
 
 def silver_build(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
     """Land bronze, then build the seven silver tables; (table_name, row_count)."""
     land_bronze(spark, source_dir, warehouse)
-    return _count_rows(warehouse, None, build_silver(warehouse))
+    return counts_frame(spark, build_silver(warehouse))
 
 
 @dataclass
@@ -95,16 +91,22 @@ def quality_checks(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def build_gold(warehouse: Warehouse) -> list[str]:
-    """Publish the two gold tables from silver."""
+def gold_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The two gold tables, computed from silver."""
     s = Silver(warehouse)
-    category_revenue = revenue.revenue_by_category(
-        s.order_items, s.products, s.categories, measure_name="revenue"
-    )
-    warehouse.write(category_revenue, GOLD_CATEGORY_REVENUE)
-    details = joins.order_snowflake(s.customers, s.orders, s.order_items, s.products, s.categories)
-    warehouse.write(details, GOLD_CUSTOMER_ORDERS_DETAILS)
-    return [GOLD_CATEGORY_REVENUE, GOLD_CUSTOMER_ORDERS_DETAILS]
+    return {
+        GOLD_CATEGORY_REVENUE: revenue.revenue_by_category(
+            s.order_items, s.products, s.categories, measure_name="revenue"
+        ),
+        GOLD_CUSTOMER_ORDERS_DETAILS: joins.order_snowflake(
+            s.customers, s.orders, s.order_items, s.products, s.categories
+        ),
+    }
+
+
+def build_gold(warehouse: Warehouse) -> dict[str, int]:
+    """Publish the two gold tables from silver; returns rows per table."""
+    return warehouse.write_all(gold_frames(warehouse))
 
 
 def stored_id_assignments(warehouse: Warehouse, changes: DataFrame, target: DataFrame) -> DataFrame:
@@ -132,7 +134,7 @@ def stored_id_assignments(warehouse: Warehouse, changes: DataFrame, target: Data
     return keyless.drop("order_id").join(ids, "change_id").select(*merge.CHANGE_COLUMNS)
 
 
-def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | None = None) -> None:
+def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | None = None) -> int:
     """Upsert the change feed into stored silver orders, restart-safely.
 
     A replacement that stopped halfway is finished first; ids come from the
@@ -144,24 +146,29 @@ def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | N
     target = warehouse.read(table)
     assigned = stored_id_assignments(warehouse, changes, target)
     merged = merge.merge_changes(target.select(*schemas.ORDERS.fieldNames()), changes, assigned)
-    warehouse.replace(merged, table)
+    return warehouse.replace(merged, table)
+
+
+QUALITY_FINDINGS = "quality_findings"
 
 
 def full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
     """The whole job: bronze, silver, quality checks, gold, then the change-feed merge.
 
-    Gold is built before the merge and is not refreshed by it. Returns the
-    sixteen stored tables' (layer, table_name, row_count) and the checks'
-    findings are available from :func:`quality_checks` at any time.
+    Gold is built before the merge and is not refreshed by it. The checks'
+    counts are stored in ``quality_findings``; they report and never stop the
+    run. Returns (layer, table_name, row_count) of the sixteen layer tables.
     """
     bronze = land_bronze(spark, source_dir, warehouse)
     silver = build_silver(warehouse)
-    # the checks report; their findings never stop the run
-    quality_checks(warehouse).collect()
-    gold = build_gold(warehouse)
-    merge_order_changes(warehouse, raw.read_order_changes(spark, source_dir))
+    # checks and gold only read silver: write them together
+    published = warehouse.write_all({**gold_frames(warehouse), QUALITY_FINDINGS: quality_checks(warehouse)})
+    gold = {name: published[name] for name in (GOLD_CATEGORY_REVENUE, GOLD_CUSTOMER_ORDERS_DETAILS)}
+    silver[schemas.silver_name("orders")] = merge_order_changes(
+        warehouse, raw.read_order_changes(spark, source_dir)
+    )
     return (
-        _count_rows(warehouse, "bronze", bronze)
-        .unionByName(_count_rows(warehouse, "silver", silver))
-        .unionByName(_count_rows(warehouse, "gold", gold))
+        counts_frame(spark, bronze, "bronze")
+        .unionByName(counts_frame(spark, silver, "silver"))
+        .unionByName(counts_frame(spark, gold, "gold"))
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from basketry import schemas
+from basketry.sources.literal import literal_rows
 
 
 class SchemaMismatchError(ValueError):
@@ -84,6 +85,12 @@ def schema_describe(spark: SparkSession, df: DataFrame) -> DataFrame:
         (position, field.name, field.dataType.simpleString(), field.nullable)
         for position, field in enumerate(df.schema.fields, start=1)
     ]
-    return spark.createDataFrame(
-        rows, "position INT, column_name STRING, data_type STRING, nullable BOOLEAN"
+    schema = T.StructType(
+        [
+            T.StructField("position", T.IntegerType()),
+            T.StructField("column_name", T.StringType()),
+            T.StructField("data_type", T.StringType()),
+            T.StructField("nullable", T.BooleanType()),
+        ]
     )
+    return literal_rows(spark, rows, schema)

@@ -16,10 +16,19 @@ log: it assumes one writer per table.
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from basketry.sources.literal import literal_rows
 
+_MARKER_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType()), T.StructField("staged", T.BooleanType())]
+)
 _STAGED_SUFFIX = "__staged"
 _MARKER_SUFFIX = "__replace_marker"
 
@@ -39,12 +48,33 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        """Create ``name`` or replace all of its rows and its schema with ``df``."""
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
+        """Create ``name`` or replace all of its rows and its schema with ``df``.
+
+        Returns the number of rows written, counted by the write job itself
+        (an observed metric), so no second pass reads the table back.
+        """
+        observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        writer = observed.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(self.qualified(name))
+        writer.save(self.path(name))
+        self._register(name, df)
+        return int(observation.get["rows"])
+
+    def _register(self, name: str, df: DataFrame) -> None:
+        """Point the catalog entry at the files just written, with their schema."""
+        key = f"{self.database}.{name}"
+        if self.spark.catalog.tableExists(key):
+            registered = self.spark.table(self.qualified(name)).schema
+            if [(f.name, f.dataType) for f in registered] == [(f.name, f.dataType) for f in df.schema]:
+                self.spark.catalog.refreshTable(key)
+                return
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        self.spark.sql(
+            f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'"
+        )
 
     def exists(self, name: str) -> bool:
         if self.spark.catalog.tableExists(f"{self.database}.{name}"):
@@ -76,7 +106,7 @@ class Warehouse:
         return self.spark.sql(f"SHOW TABLES IN `{self.database}`").where(~F.col("isTemporary"))
 
     def _marker(self, name: str, staged: bool) -> DataFrame:
-        return self.spark.createDataFrame([(name, staged)], "table_name STRING, staged BOOLEAN")
+        return literal_rows(self.spark, [(name, staged)], _MARKER_SCHEMA)
 
     def _pending(self, name: str) -> bool:
         marker = name + _MARKER_SUFFIX
@@ -90,11 +120,27 @@ class Warehouse:
             self.write(self.read(name + _STAGED_SUFFIX), name)
             self.write(self._marker(name, False), name + _MARKER_SUFFIX)
 
-    def replace(self, df: DataFrame, name: str) -> None:
-        """Replace ``name`` with ``df``, where ``df`` may be computed from ``name`` itself."""
+    def replace(self, df: DataFrame, name: str) -> int:
+        """Replace ``name`` with ``df``, where ``df`` may be computed from ``name`` itself.
+
+        Returns the number of rows stored.
+        """
         self.finish_pending(name)
         staged = name + _STAGED_SUFFIX
         self.write(df, staged)
         self.write(self._marker(name, True), name + _MARKER_SUFFIX)
-        self.write(self.read(staged), name)
+        rows = self.write(self.read(staged), name)
         self.write(self._marker(name, False), name + _MARKER_SUFFIX)
+        return rows
+
+    def write_all(self, tables: dict[str, DataFrame], parallelism: int = 8) -> dict[str, int]:
+        """Write independent tables concurrently; returns rows written per table.
+
+        Each write is its own Spark job; submitting them together lets small
+        tables run alongside a large one instead of waiting for it.
+        """
+        if len(tables) <= 1 or parallelism <= 1:
+            return {name: self.write(df, name) for name, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=min(parallelism, len(tables))) as pool:
+            futures = {name: pool.submit(self.write, df, name) for name, df in tables.items()}
+            return {name: future.result() for name, future in futures.items()}
