@@ -11,8 +11,9 @@ Plan shape, for scale:
   Dimension columns are projected to what the output needs first.
 * A dimension (products with their category or seller, customers) is
   broadcast only after counting that it has at most
-  ``basketry.broadcast.maxRows`` rows (default 1,000,000); the count stops
-  at that bound, so checking a large table is cheap. Beyond it the join is
+  ``basketry.broadcast.maxRows`` rows (default 1,000,000); the count is a
+  scan of the dimension's join key, one partial count per partition. Beyond
+  it the join is
   a sort-merge join, where AQE splits a skewed partition (the best-selling
   product's lines) into several tasks. The fact side is never broadcast:
   without statistics Spark may estimate a joined dimension as larger than
@@ -40,8 +41,13 @@ def broadcast_row_limit(df: DataFrame) -> int:
 
 
 def has_at_most(df: DataFrame, rows: int) -> bool:
-    """Whether ``df`` has at most ``rows`` rows; reads no more than rows + 1 per partition."""
-    return df.limit(rows + 1).count() <= rows
+    """Whether ``df`` has at most ``rows`` rows.
+
+    A plain count: each partition sends one partial count, so checking even
+    a large dimension moves no rows. (``limit(n).count()`` would funnel up to
+    n rows from every partition into one task.)
+    """
+    return df.count() <= rows
 
 
 def join_dimension(fact: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
