@@ -1,4 +1,4 @@
-"""Compare a Spark DataFrame with the rows DuckDB returns for a reference SQL text."""
+"""Compare a Spark DataFrame with the rows DuckDB returns for the SQL of the expected result."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ TABLES = ("customers", "categories", "products", "sellers", "shop_orders", "orde
 SQL_DIR = Path(__file__).resolve().parents[1] / "basketry" / "plans" / "sql"
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

@@ -72,8 +72,8 @@ def test_prepare_batch_derives_completed_flag_from_status(spark, tmp_path):
     assert sorted(r.order_id for r in batch.collect()) == [20, 21]
 
 
-def _merged_reference(src):
-    names, rows = oracle.duckdb_rows(src, oracle.reference_sql("incremental_order_merge"))
+def _merged_expected(src):
+    names, rows = oracle.duckdb_rows(src, oracle.expected_sql("incremental_order_merge"))
     return oracle.normalize(rows)
 
 
@@ -84,7 +84,7 @@ def test_stored_merge_is_idempotent_and_reuses_ids(spark, tmp_path, warehouse):
     layers.build_silver(warehouse, entities=["orders"])
     layers.merge_order_changes(warehouse, changes)
     first = oracle.normalize(warehouse.read("silver_orders").collect())
-    assert first == _merged_reference(src)
+    assert first == _merged_expected(src)
     # replaying the same feed on the merged table changes nothing
     layers.merge_order_changes(warehouse, changes)
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == first
@@ -108,10 +108,10 @@ def test_a_stop_after_staging_is_completed_on_the_next_update(spark, tmp_path, w
     warehouse.write(spark.createDataFrame([("silver_orders", True)], "table_name string, staged boolean"),
                     "silver_orders__replace_marker")
     warehouse.finish_pending("silver_orders")
-    assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_reference(src)
+    assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
     # and a merge after it inserts nothing twice
     layers.merge_order_changes(warehouse, raw.read_order_changes(spark, src))
-    assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_reference(src)
+    assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
 
 
 def test_merge_audit_counts(spark, tmp_path):

@@ -8,7 +8,7 @@ from basketry.sources import raw
 
 def test_full_refresh_twice_gives_the_same_tables(spark, tmp_path, warehouse):
     src = made_up.write_tables(spark, tmp_path / "src")
-    expected = oracle.normalize(oracle.duckdb_rows(src, oracle.reference_sql("full_refresh_run"))[1])
+    expected = oracle.normalize(oracle.duckdb_rows(src, oracle.expected_sql("full_refresh_run"))[1])
     first = layers.full_refresh(spark, src, warehouse)
     assert oracle.normalize(first.collect()) == expected
     merged = oracle.normalize(warehouse.read("silver_orders").collect())

@@ -53,3 +53,24 @@ def test_no_python_evaluation(spark, sf001, name):
     plan = _plan(getattr(Q, name)(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan
+
+
+@pytest.mark.parametrize("name", ["lines_with_customer", "lines_with_seller", "orphan_lines", "customer_order_lines"])
+def test_large_dimensions_use_a_merge_join_with_the_same_rows(spark, sf001, name):
+    import oracle
+
+    spark.conf.set("basketry.broadcast.maxRows", "0")
+    try:
+        df = getattr(Q, name)(spark, sf001)
+        assert "SortMergeJoin" in _plan(df)
+        problem = oracle.diff(df, sf001, oracle.expected_sql(name))
+        assert problem is None, problem
+    finally:
+        spark.conf.unset("basketry.broadcast.maxRows")
+
+
+def test_small_dimensions_are_the_broadcast_side(spark, sf001):
+    plan = _plan(Q.lines_with_category(spark, sf001))
+    # every broadcast hash join builds on its right side: the dimension, never the order lines
+    joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
+    assert joins and all("BuildRight" in line for line in joins)

@@ -11,7 +11,7 @@ def _setup(spark, tmp_path, warehouse):
     src = made_up.write_tables(spark, tmp_path / "src")
     layers.land_bronze(spark, src, warehouse, entities=["orders"])
     layers.build_silver(warehouse, entities=["orders"])
-    names, rows = oracle.duckdb_rows(src, oracle.reference_sql("incremental_order_merge"))
+    names, rows = oracle.duckdb_rows(src, oracle.expected_sql("incremental_order_merge"))
     return oracle.normalize(rows)
 
 
