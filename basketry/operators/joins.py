@@ -12,21 +12,21 @@ Plan shape, for scale:
 * A dimension (products with their category or seller, customers) is
   broadcast only after counting that it has at most
   ``basketry.broadcast.maxRows`` rows (default 1,000,000); the count is a
-  scan of the dimension's join key, one partial count per partition. Beyond
-  it the join is
-  a sort-merge join, where AQE splits a skewed partition (the best-selling
-  product's lines) into several tasks. The fact side is never broadcast:
-  without statistics Spark may estimate a joined dimension as larger than
-  the order lines and broadcast the lines, which the merge hint prevents.
-* Joins between two fact tables (lines and orders) are left to Spark.
+  scan of the dimension's join key, one partial count per partition.
+* Beyond that the join is a sort-merge join, except for hot keys: the fact's
+  most frequent keys (the best-selling product) are found by one map-side
+  folded count and joined against a broadcast of only their dimension rows.
+  The fact side is never broadcast: without statistics Spark may estimate a
+  joined dimension as larger than the order lines and broadcast the lines,
+  which the merge hint prevents.
+* Joins between two fact tables (lines and orders) are left to Spark; with
+  AQE a skewed partition there is split into several tasks.
 * Aggregating reports avoid the row-level joins altogether; see
   :mod:`basketry.operators.revenue`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,12 +34,37 @@ from basketry.functions import columns as C
 
 BROADCAST_ROWS_CONF = "basketry.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+HOT_KEY_ROWS_CONF = "basketry.join.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 5_000_000
+MAX_HOT_KEYS = 1000
 
 
 def broadcast_row_limit(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(BROADCAST_ROWS_CONF, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def hot_key_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def hot_keys(fact: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS) -> list:
+    """Values of ``key`` on at least ``min_rows`` fact rows, the most frequent first.
+
+    One aggregation over the key column, folded map-side; at most ``limit``
+    values come back to the driver.
+    """
+    found = (
+        fact.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= min_rows)
+        .orderBy(F.col("_rows").desc())
+        .limit(limit)
+        .collect()
+    )
+    return [row[0] for row in found]
+
+
 def has_at_most(df: DataFrame, rows: int) -> bool:
     """Whether ``df`` has at most ``rows`` rows.
 
@@ -50,15 +75,25 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.count() <= rows
 
 
-def join_dimension(fact: DataFrame, dimension: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join a fact table to a dimension, broadcasting the dimension only when it is small.
+def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join a fact table to a dimension on one key, broadcasting only what is provably small.
 
-    The size is checked by a bounded count; a larger dimension is joined with
-    a sort-merge join, and the fact table is never the broadcast side.
+    A dimension of at most ``basketry.broadcast.maxRows`` rows is broadcast.
+    A larger one is joined in two parts: fact rows whose key is hot (on at
+    least ``basketry.join.hotKeyRows`` rows, at most 1,000 such keys) meet a
+    broadcast of just those keys' dimension rows, so a key holding a third of
+    the fact never lands in one task; all other rows take a sort-merge join.
+    The fact table is never the broadcast side, and no row is dropped.
     """
     if has_at_most(dimension, broadcast_row_limit(dimension)):
-        return fact.join(F.broadcast(dimension), keys, how)
-    return fact.hint("merge").join(dimension, keys, how)
+        return fact.join(F.broadcast(dimension), key, how)
+    hot = hot_keys(fact, key, hot_key_rows(fact))
+    if not hot:
+        return fact.hint("merge").join(dimension, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_part = fact.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
+    rest = fact.where(~is_hot).hint("merge").join(dimension.where(~is_hot), key, how)
+    return hot_part.unionByName(rest)
 
 
 def with_line_total(items: DataFrame) -> DataFrame:

@@ -74,3 +74,20 @@ def test_small_dimensions_are_the_broadcast_side(spark, sf001):
     # every broadcast hash join builds on its right side: the dimension, never the order lines
     joins = [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
     assert joins and all("BuildRight" in line for line in joins)
+
+
+def test_hot_keys_are_split_from_the_merge_join(spark, sf001):
+    import oracle
+
+    spark.conf.set("basketry.broadcast.maxRows", "0")
+    spark.conf.set("basketry.join.hotKeyRows", "500")
+    try:
+        for name in ("lines_with_product", "lines_with_customer", "orphan_lines"):
+            df = getattr(Q, name)(spark, sf001)
+            plan = _plan(df)
+            assert "SortMergeJoin" in plan and "BroadcastHashJoin" in plan and "Union" in plan
+            problem = oracle.diff(df, sf001, oracle.expected_sql(name))
+            assert problem is None, f"{name}: {problem}"
+    finally:
+        spark.conf.unset("basketry.broadcast.maxRows")
+        spark.conf.unset("basketry.join.hotKeyRows")
