@@ -1,7 +1,7 @@
 """Command line: run the order job, merge or stream the change feed, or show a report.
 
-    python -m basketry refresh --source DIR [--warehouse DIR] [--database NAME]
-    python -m basketry merge   --source DIR [--warehouse DIR] [--database NAME]
+    python -m basketry refresh --source DIR [--format parquet|csv] [--warehouse DIR] [--database NAME]
+    python -m basketry merge   --source DIR [--format parquet|csv] [--warehouse DIR] [--database NAME]
     python -m basketry stream  --changes PATH [--warehouse DIR] [--database NAME] [--continuous 1 minute]
     python -m basketry report NAME --source DIR [--rows 20]
 
@@ -44,7 +44,8 @@ def main(argv: list[str] | None = None) -> None:
 
     for command in ("refresh", "merge"):
         p = sub.add_parser(command)
-        p.add_argument("--source", required=True, help="folder of raw Parquet exports")
+        p.add_argument("--source", required=True, help="folder of raw exports, one file per table")
+        p.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="format of the exports")
         p.add_argument("--warehouse", help="folder of stored tables")
         p.add_argument("--database", default="basketry")
 
@@ -64,10 +65,10 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
 
     if args.command == "refresh":
-        layers.full_refresh(spark, args.source, _warehouse(spark, args)).show(truncate=False)
+        layers.full_refresh(spark, args.source, _warehouse(spark, args), fmt=args.format).show(truncate=False)
     elif args.command == "merge":
         warehouse = _warehouse(spark, args)
-        rows = layers.merge_order_changes(warehouse, raw.read_order_changes(spark, args.source))
+        rows = layers.merge_order_changes(warehouse, raw.read_order_changes(spark, args.source, args.format))
         print(f"silver_orders now holds {rows} rows")
     elif args.command == "stream":
         warehouse = Warehouse(spark, args.warehouse, database=args.database)

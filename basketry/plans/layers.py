@@ -40,14 +40,14 @@ def counts_frame(spark: SparkSession, counts: dict[str, int], layer: str | None
 
 
 def land_bronze(
-    spark: SparkSession, source_dir: str, warehouse: Warehouse, entities=schemas.ENTITY_ORDER
+    spark: SparkSession, source_dir: str, warehouse: Warehouse, entities=schemas.ENTITY_ORDER, fmt: str = "parquet"
 ) -> dict[str, int]:
-    """Read each raw table against its declared schema and store it unchanged.
+    """Read each raw table (``fmt``: parquet or csv) against its declared schema and store it unchanged.
 
     Every schema is checked before anything is written. The tables are
     independent, so they are written concurrently. Returns rows per table.
     """
-    frames = {schemas.bronze_name(e): raw.read_raw_table(spark, source_dir, e) for e in entities}
+    frames = {schemas.bronze_name(e): raw.read_raw_table(spark, source_dir, e, fmt) for e in entities}
     return warehouse.write_all(frames)
 
 
@@ -152,20 +152,20 @@ def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | N
 QUALITY_FINDINGS = "quality_findings"
 
 
-def full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse) -> DataFrame:
+def full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt: str = "parquet") -> DataFrame:
     """The whole job: bronze, silver, quality checks, gold, then the change-feed merge.
 
     Gold is built before the merge and is not refreshed by it. The checks'
     counts are stored in ``quality_findings``; they report and never stop the
     run. Returns (layer, table_name, row_count) of the sixteen layer tables.
     """
-    bronze = land_bronze(spark, source_dir, warehouse)
+    bronze = land_bronze(spark, source_dir, warehouse, fmt=fmt)
     silver = build_silver(warehouse)
     # checks and gold only read silver: write them together
     published = warehouse.write_all({**gold_frames(warehouse), QUALITY_FINDINGS: quality_checks(warehouse)})
     gold = {name: published[name] for name in (GOLD_CATEGORY_REVENUE, GOLD_CUSTOMER_ORDERS_DETAILS)}
     silver[schemas.silver_name("orders")] = merge_order_changes(
-        warehouse, raw.read_order_changes(spark, source_dir)
+        warehouse, raw.read_order_changes(spark, source_dir, fmt)
     )
     return (
         counts_frame(spark, bronze, "bronze")

@@ -73,9 +73,11 @@ def read_raw_table(spark: SparkSession, source_dir: str, entity: str, fmt: str =
     return read_parquet(spark, path, declared, what=f"{entity} ({path})")
 
 
-def read_order_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+def read_order_changes(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Read the order change feed as a batch."""
-    path = raw_path(source_dir, schemas.ORDER_CHANGES_STEM)
+    path = raw_path(source_dir, schemas.ORDER_CHANGES_STEM, fmt)
+    if fmt == "csv":
+        return read_csv(spark, path, schemas.ORDER_CHANGES)
     return read_parquet(spark, path, schemas.ORDER_CHANGES, what=f"order_changes ({path})")
 
 

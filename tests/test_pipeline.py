@@ -31,3 +31,27 @@ def test_checks_report_and_do_not_block(spark, tmp_path, warehouse):
     assert findings[("orphan_line", "order_lines")] == 2
     assert findings[("duplicate_key", "customers")] == 2
     assert len(findings) == 9
+
+
+def test_full_refresh_from_csv_exports(spark, tmp_path, warehouse):
+    import csv
+    import math
+
+    def text(value):
+        if value is None:
+            return ""
+        if isinstance(value, float) and math.isnan(value):
+            return "NaN"
+        return value
+
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    for name, (rows, schema) in made_up.TABLES.items():
+        with open(folder / f"{name}.csv", "w", newline="") as handle:
+            out = csv.writer(handle)
+            out.writerow(schema.fieldNames())
+            out.writerows([text(v) for v in row] for row in rows)
+    parquet = made_up.write_tables(spark, tmp_path / "parquet")
+    expected = oracle.normalize(oracle.duckdb_rows(parquet, oracle.expected_sql("full_refresh_run"))[1])
+    got = layers.full_refresh(spark, str(folder), warehouse, fmt="csv")
+    assert oracle.normalize(got.collect()) == expected
