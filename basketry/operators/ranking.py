@@ -19,7 +19,12 @@ pieces:
    rows per group turns them into the number of rows in better buckets.
 4. Inside each bucket a window over its distinct values adds the rows with a
    better value in the same bucket.
-5. Join the ranks back to the rows on (group, value), NULL-safe.
+5. Join the ranks back to the rows on (group, value), NULL-safe. The ranks
+   are broadcast when the input's row count (observed while it is stored)
+   proves them small; otherwise the (group, value) pairs holding at least
+   ``basketry.join.hotKeyRows`` rows (at most 1,000, known from step 1's
+   counts) are joined through a broadcast of their ranks and the rest with a
+   sort-merge join, so a value shared by a third of the rows is never one task.
 
 The quantile cut makes bucket sizes even, so each window task holds about
 ``distinct values / buckets`` rows however the data is skewed.
@@ -34,7 +39,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import MAX_HOT_KEYS, broadcast_row_limit, hot_key_rows
 from basketry.session import materialize
+from basketry.sources.literal import literal_rows
 
 _N = "_rank_rows"
 _B = "_rank_bucket"
@@ -71,16 +78,16 @@ def rank_by(
     fractions = [i / buckets for i in range(1, buckets)]
     quantiles = F.percentile_approx(v, fractions, accuracy).alias(_BOUNDS)
     found = None
+    total_rows = None
     if materialize_input:
         # The rows to rank are usually an aggregate, far smaller than its
         # inputs: store them once rather than recompute them for each pass.
-        # Without groups, the same job observes the quantile boundaries.
-        if keys:
-            df = materialize(df)
-        else:
-            observed = Observation(f"rank_bounds_{uuid.uuid4().hex[:8]}")
-            df = materialize(df.observe(observed, quantiles))
-            found = observed.get[_BOUNDS]
+        # The same job counts them and, without groups, finds the boundaries.
+        observed = Observation(f"rank_input_{uuid.uuid4().hex[:8]}")
+        metrics = [F.count(F.lit(1)).alias("_rows")] + ([] if keys else [quantiles])
+        df = materialize(df.observe(observed, *metrics))
+        total_rows = observed.get["_rows"]
+        found = None if keys else observed.get[_BOUNDS]
 
     distinct = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_N))
 
@@ -118,10 +125,31 @@ def rank_by(
         ),
     )
     ranks = within.join(offsets, [*keys, _B]).select(
-        *keys, value, (F.lit(1) + F.col(_OFF) + F.col(_BEFORE)).cast("int").alias(rank_col)
+        *keys, value, (F.lit(1) + F.col(_OFF) + F.col(_BEFORE)).cast("int").alias(rank_col), _N
     )
-
-    r = ranks.alias("_r")
-    left = df.alias("_l")
-    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in [*keys, value]]
-    return left.join(r, cond, "inner").select("_l.*", F.col(f"_r.{rank_col}"))
+    return _attach_ranks(df, ranks, [*keys, value], rank_col, total_rows)
+
+
+def _null_safe_join(rows: DataFrame, ranks: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
+    left, right = rows.alias("_l"), ranks.alias("_r")
+    cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in cols]
+    joined = left.join(right, cond, how)
+    if how in ("left_semi", "left_anti"):
+        return joined
+    return joined.select("_l.*", *[F.col(f"_r.{c}") for c in ranks.columns if c not in cols])
+
+
+def _attach_ranks(df: DataFrame, ranks: DataFrame, cols: list[str], rank_col: str, total_rows: int | None) -> DataFrame:
+    """Join each row to the rank of its (group, value), without a hot key in one task."""
+    if total_rows is not None and total_rows <= broadcast_row_limit(df):
+        # distinct pairs are never more than rows: the ranks are provably small
+        return _null_safe_join(df, F.broadcast(ranks.drop(_N)), cols)
+    hot = ranks.where(F.col(_N) >= hot_key_rows(df)).orderBy(F.col(_N).desc()).limit(MAX_HOT_KEYS)
+    found = hot.drop(_N).collect()
+    ranks = ranks.drop(_N)
+    if not found:
+        return _null_safe_join(df, ranks, cols)
+    hot_ranks = F.broadcast(literal_rows(df.sparkSession, [tuple(r) for r in found], ranks.schema))
+    hot_part = _null_safe_join(df, hot_ranks, cols)
+    rest = _null_safe_join(df, hot_ranks, cols, "left_anti")
+    return hot_part.unionByName(_null_safe_join(rest, ranks, cols))

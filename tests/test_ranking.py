@@ -50,3 +50,18 @@ def test_a_value_holding_a_third_of_the_rows(spark):
 def test_rank_column_is_int(spark):
     df = spark.createDataFrame([(1, "a", D(1))], SCHEMA)
     assert rank_by(df, "v").schema["rank"].dataType.simpleString() == "int"
+
+
+def test_hot_values_are_split_when_ranks_are_large(spark):
+    data = [(i, "a", D(7)) for i in range(300)] + [(300 + i, "a" if i % 2 else "b", D(i % 50)) for i in range(400)]
+    data += [(700 + i, "b", None) for i in range(120)]
+    df = spark.createDataFrame(data, SCHEMA).repartition(4)
+    spark.conf.set("basketry.broadcast.maxRows", "0")
+    spark.conf.set("basketry.join.hotKeyRows", "100")
+    try:
+        for grouped in (False, True):
+            ours = rank_by(df, "v", partition_by=["grp"] if grouped else [], buckets=8)
+            assert _as_set(ours) == _as_set(_native(df, True, grouped))
+    finally:
+        spark.conf.unset("basketry.broadcast.maxRows")
+        spark.conf.unset("basketry.join.hotKeyRows")
