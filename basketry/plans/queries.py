@@ -15,6 +15,7 @@ import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.operators import explore, joins, merge, quality, revenue
@@ -409,6 +410,23 @@ def incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(schemas.silver_name("orders"))
 
 
+def orders_from_id(spark: SparkSession, source_dir: str, min_id: int | None = None) -> DataFrame:
+    """Merged silver orders whose id is at least ``min_id``: the rows a merge added.
+
+    By default ``min_id`` is one above the largest raw order id, so the result
+    is every order the change-feed merge inserted.
+    """
+    merged = incremental_order_merge(spark, source_dir)
+    if min_id is not None:
+        return explore.orders_from_id(merged, min_id)
+    mark = merge.max_order_id(_raw(spark, source_dir, "orders"))
+    return (
+        merged.crossJoin(F.broadcast(mark))
+        .where(F.col("max_order_id").isNull() | (F.col("order_id") > F.col("max_order_id")))
+        .drop("max_order_id")
+    )
+
+
 def order_changes_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the change feed into freshly built silver orders until it is drained.
 
