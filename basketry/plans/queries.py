@@ -30,8 +30,9 @@ from basketry.streaming import order_changes as change_stream
 def default_warehouse(spark: SparkSession, source_dir: str, run: str | None = None) -> Warehouse:
     """The warehouse for jobs over ``source_dir``, under the session's warehouse root.
 
-    One warehouse per source folder, so reruns over the same exports replace
-    the same tables; ``run`` names a separate one.
+    One warehouse per source folder and ``run`` name. Each named job below
+    stores its tables under its own name, so a rerun of a job over the same
+    exports replaces that job's tables and jobs never overwrite each other's.
     """
     digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
     name = f"basketry_{digest}" + (f"_{run}" if run else "")
@@ -46,19 +47,19 @@ def _raw(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
 
 
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers.bronze_ingest(spark, source_dir, default_warehouse(spark, source_dir))
+    return layers.bronze_ingest(spark, source_dir, default_warehouse(spark, source_dir, "bronze_ingest"))
 
 
 def silver_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers.silver_build(spark, source_dir, default_warehouse(spark, source_dir))
+    return layers.silver_build(spark, source_dir, default_warehouse(spark, source_dir, "silver_build"))
 
 
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    return layers.full_refresh(spark, source_dir, default_warehouse(spark, source_dir))
+    return layers.full_refresh(spark, source_dir, default_warehouse(spark, source_dir, "full_refresh"))
 
 
 def _stored_silver(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
-    warehouse = default_warehouse(spark, source_dir)
+    warehouse = default_warehouse(spark, source_dir, schemas.silver_name(entity))
     layers.land_bronze(spark, source_dir, warehouse, entities=[entity])
     layers.build_silver(warehouse, entities=[entity])
     return warehouse.read(schemas.silver_name(entity))
@@ -93,7 +94,7 @@ def silver_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    warehouse = default_warehouse(spark, source_dir)
+    warehouse = default_warehouse(spark, source_dir, layers.GOLD_CATEGORY_REVENUE)
     result = revenue.revenue_by_category(
         _raw(spark, source_dir, "order_items"),
         _raw(spark, source_dir, "products"),
@@ -105,7 +106,7 @@ def gold_category_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_customer_orders_details(spark: SparkSession, source_dir: str) -> DataFrame:
-    warehouse = default_warehouse(spark, source_dir)
+    warehouse = default_warehouse(spark, source_dir, layers.GOLD_CUSTOMER_ORDERS_DETAILS)
     result = joins.order_snowflake(
         _raw(spark, source_dir, "customers"),
         _raw(spark, source_dir, "orders"),
@@ -390,7 +391,7 @@ def prepare_order_batch(spark: SparkSession, source_dir: str, days: int = 3) ->
 
 def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Upsert the keyed changes and store the merged orders (staged, restart-safe)."""
-    warehouse = default_warehouse(spark, source_dir)
+    warehouse = default_warehouse(spark, source_dir, "merge_upsert")
     name = "merged_orders"
     merged = merge.merge_upsert(_raw(spark, source_dir, "orders"), raw.read_order_changes(spark, source_dir))
     warehouse.replace(merged, name)
@@ -401,9 +402,9 @@ def merge_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return merge.merge_audit(_raw(spark, source_dir, "orders"), raw.read_order_changes(spark, source_dir))
 
 
-def incremental_order_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+def incremental_order_merge(spark: SparkSession, source_dir: str, run: str = "incremental_order_merge") -> DataFrame:
     """Rebuild silver orders from the raw orders, then merge the change feed into it."""
-    warehouse = default_warehouse(spark, source_dir)
+    warehouse = default_warehouse(spark, source_dir, run)
     layers.land_bronze(spark, source_dir, warehouse, entities=["orders"])
     layers.build_silver(warehouse, entities=["orders"])
     layers.merge_order_changes(warehouse, raw.read_order_changes(spark, source_dir))
@@ -416,7 +417,7 @@ def orders_from_id(spark: SparkSession, source_dir: str, min_id: int | None = No
     By default ``min_id`` is one above the largest raw order id, so the result
     is every order the change-feed merge inserted.
     """
-    merged = incremental_order_merge(spark, source_dir)
+    merged = incremental_order_merge(spark, source_dir, run="orders_from_id")
     if min_id is not None:
         return explore.orders_from_id(merged, min_id)
     mark = merge.max_order_id(_raw(spark, source_dir, "orders"))
