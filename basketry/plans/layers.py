@@ -146,7 +146,8 @@ def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | N
     target = warehouse.read(table)
     assigned = stored_id_assignments(warehouse, changes, target)
     merged = merge.merge_changes(target.select(*schemas.ORDERS.fieldNames()), changes, assigned)
-    return warehouse.replace(merged, table)
+    # an unfinished replacement was completed above, before the target was read
+    return warehouse.replace(merged, table, finish_pending=False)
 
 
 QUALITY_FINDINGS = "quality_findings"

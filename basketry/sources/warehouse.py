@@ -120,12 +120,14 @@ class Warehouse:
             self.write(self.read(name + _STAGED_SUFFIX), name)
             self.write(self._marker(name, False), name + _MARKER_SUFFIX)
 
-    def replace(self, df: DataFrame, name: str) -> int:
+    def replace(self, df: DataFrame, name: str, finish_pending: bool = True) -> int:
         """Replace ``name`` with ``df``, where ``df`` may be computed from ``name`` itself.
 
-        Returns the number of rows stored.
+        Returns the number of rows stored. Pass ``finish_pending=False`` when
+        the caller has already completed any earlier replacement of ``name``.
         """
-        self.finish_pending(name)
+        if finish_pending:
+            self.finish_pending(name)
         staged = name + _STAGED_SUFFIX
         self.write(df, staged)
         self.write(self._marker(name, True), name + _MARKER_SUFFIX)
