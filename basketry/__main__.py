@@ -4,6 +4,7 @@
     python -m basketry merge   --source DIR [--format parquet|csv] [--warehouse DIR] [--database NAME]
     python -m basketry stream  --changes PATH [--warehouse DIR] [--database NAME] [--continuous 1 minute]
     python -m basketry report NAME --source DIR [--rows 20]
+    python -m basketry explain NAME --source DIR
 
 Under spark-submit the cluster's master and settings apply; ``--master``
 overrides them for a local run.
@@ -61,6 +62,10 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--source", required=True)
     p.add_argument("--rows", type=int, default=20)
 
+    p = sub.add_parser("explain", help="print a job's formatted physical plan")
+    p.add_argument("name", choices=sorted(_reports()))
+    p.add_argument("--source", required=True)
+
     args = parser.parse_args(argv)
     spark = build_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
 
@@ -81,6 +86,8 @@ def main(argv: list[str] | None = None) -> None:
             processing_time=args.continuous,
         )
         query.awaitTermination()
+    elif args.command == "explain":
+        _reports()[args.name](spark, args.source).explain(mode="formatted")
     else:
         _reports()[args.name](spark, args.source).show(args.rows, truncate=False)
 

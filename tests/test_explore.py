@@ -47,6 +47,8 @@ def test_orders_from_id(spark, src):
 def test_command_line_report_and_refresh(spark, src, tmp_path, capsys):
     main(["report", "orders_by_status", "--source", src, "--rows", "3"])
     assert "order_count" in capsys.readouterr().out
+    main(["explain", "revenue_by_month", "--source", src])
+    assert "Physical Plan" in capsys.readouterr().out
     main(["refresh", "--source", src, "--warehouse", str(tmp_path / "wh"), "--database", "cli_test"])
     out = capsys.readouterr().out
     assert "gold_customer_orders_details" in out and "silver_orders" in out
