@@ -50,3 +50,40 @@ def test_restart_resumes_without_repeating_changes(spark, tmp_path, warehouse):
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == expected
     ids = {r.change_id: r.order_id for r in warehouse.read(layers.ORDER_CHANGE_IDS).collect()}
     assert ids == ids_after_first
+
+
+def test_a_crash_inside_a_micro_batch_is_recovered_on_restart(spark, tmp_path, warehouse, monkeypatch):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from basketry.sources.warehouse import Warehouse
+
+    expected = _setup(spark, tmp_path, warehouse)
+    feed = tmp_path / "feed"
+    changes = made_up.ORDER_CHANGES
+    checkpoint = f"crash_{tmp_path.name}"
+    _write_feed(spark, feed, [c for c in changes if c[0] in (900, 902)])
+    _write_feed(spark, feed, [c for c in changes if c[0] not in (900,)])
+
+    real_write = Warehouse.write
+    calls = {"staged": 0}
+
+    def failing_write(self, df, name, partition_by=None):
+        rows = real_write(self, df, name, partition_by)
+        if name == "silver_orders__staged":
+            calls["staged"] += 1
+            if calls["staged"] == 2:
+                # the process dies after staging the second batch's result
+                raise RuntimeError("simulated executor loss")
+        return rows
+
+    monkeypatch.setattr(Warehouse, "write", failing_write)
+    query = stream.start_order_changes_merge(
+        spark, str(feed), warehouse, checkpoint_name=checkpoint, max_files_per_trigger=1
+    )
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    monkeypatch.setattr(Warehouse, "write", real_write)
+
+    stream.run_until_drained(spark, str(feed), warehouse, checkpoint_name=checkpoint)
+    assert oracle.normalize(warehouse.read("silver_orders").collect()) == expected
