@@ -60,21 +60,27 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
-        self._register(name, df)
+        self._register(name, df, list(partition_by or []))
         return int(observation.get["rows"])
 
-    def _register(self, name: str, df: DataFrame) -> None:
-        """Point the catalog entry at the files just written, with their schema."""
+    def _register(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Point the catalog entry at the files just written, with their schema and partitions."""
         key = f"{self.database}.{name}"
+        # a partitioned table reads back with its partition columns last
+        fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
+        expected = [(f.name, f.dataType.simpleString()) for f in fields]
         if self.spark.catalog.tableExists(key):
             registered = self.spark.table(self.qualified(name)).schema
-            if [(f.name, f.dataType) for f in registered] == [(f.name, f.dataType) for f in df.schema]:
-                self.spark.catalog.refreshTable(key)
-                return
-            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'"
-        )
+            if [(f.name, f.dataType.simpleString()) for f in registered] != expected:
+                self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        if not self.spark.catalog.tableExists(key):
+            self.spark.sql(
+                f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'"
+            )
+        if partition_by:
+            # the catalog tracks a partitioned table's folders: add new ones, drop gone ones
+            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(key)
 
     def exists(self, name: str) -> bool:
         if self.spark.catalog.tableExists(f"{self.database}.{name}"):

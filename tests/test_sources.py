@@ -73,3 +73,16 @@ def test_schema_describe(spark):
     df = spark.createDataFrame([], schemas.CATEGORIES)
     rows = [tuple(r) for r in raw.schema_describe(spark, df).collect()]
     assert rows == [(1, "category_id", "bigint", True), (2, "category_name", "string", True)]
+
+
+def test_partitioned_table_round_trip(spark, warehouse):
+    df = spark.createDataFrame(
+        [(1, 2024, 1), (2, 2024, 2), (3, 2025, 1), (4, None, None)], "order_id bigint, order_year int, order_month int"
+    )
+    assert warehouse.write(df, "orders_by_month", partition_by=["order_year", "order_month"]) == 4
+    back = warehouse.read("orders_by_month")
+    assert sorted(tuple(r) for r in back.select("order_id", "order_year", "order_month").collect()) == sorted(
+        tuple(r) for r in df.collect()
+    )
+    # a filter on the partition columns prunes directories instead of reading them
+    assert back.where("order_year = 2024").count() == 2
