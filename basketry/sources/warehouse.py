@@ -40,6 +40,9 @@ class Warehouse:
         self.spark = spark
         self.location = location.rstrip("/")
         self.database = database
+        # tables whose catalog entry already reflects their files (written or
+        # refreshed by this object); one writer per table is assumed
+        self._current: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     def path(self, name: str) -> str:
@@ -81,6 +84,7 @@ class Warehouse:
             # the catalog tracks a partitioned table's folders: add new ones, drop gone ones
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(key)
+        self._current.add(name)
 
     def exists(self, name: str) -> bool:
         if self.spark.catalog.tableExists(f"{self.database}.{name}"):
@@ -93,13 +97,15 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The stored rows of ``name``; registers the table if this session has not yet."""
-        if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet "
-                f"LOCATION '{self.path(name)}'"
-            )
-        else:
-            self.spark.catalog.refreshTable(f"{self.database}.{name}")
+        if name not in self._current:
+            if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
+                self.spark.sql(
+                    f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet "
+                    f"LOCATION '{self.path(name)}'"
+                )
+            else:
+                self.spark.catalog.refreshTable(f"{self.database}.{name}")
+            self._current.add(name)
         return self.spark.table(self.qualified(name))
 
     def sql(self, text: str) -> DataFrame:
