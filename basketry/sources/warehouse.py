@@ -77,8 +77,12 @@ class Warehouse:
             if [(f.name, f.dataType.simpleString()) for f in registered] != expected:
                 self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         if not self.spark.catalog.tableExists(key):
+            # declaring the schema spares Spark a job that infers it from the files
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+            partitioning = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
             self.spark.sql(
-                f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'"
+                f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet{partitioning} "
+                f"LOCATION '{self.path(name)}'"
             )
         if partition_by:
             # the catalog tracks a partitioned table's folders: add new ones, drop gone ones
