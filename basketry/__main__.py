@@ -56,6 +56,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--database", default="basketry")
     p.add_argument("--checkpoint-name", default="order_changes")
     p.add_argument("--continuous", metavar="INTERVAL", help="keep running with this trigger interval")
+    p.add_argument("--state-store", choices=["rocksdb"], help="state store for a new checkpoint")
 
     p = sub.add_parser("report")
     p.add_argument("name", choices=sorted(_reports()))
@@ -84,6 +85,7 @@ def main(argv: list[str] | None = None) -> None:
             checkpoint_name=args.checkpoint_name,
             available_now=not args.continuous,
             processing_time=args.continuous,
+            state_store=args.state_store,
         )
         query.awaitTermination()
     elif args.command == "explain":

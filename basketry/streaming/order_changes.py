@@ -17,9 +17,10 @@ Plan:
   survives a stop halfway. Re-running an epoch after a failure applies the
   same latest changes again, which changes nothing.
 
-State holds one row per changed order. For large feeds run the stream with
-the RocksDB state store provider so state lives on local disk rather than
-the executor heap.
+State holds one row per changed order. For large feeds start the stream with
+``state_store="rocksdb"`` so state lives in RocksDB on local disk (and in the
+checkpoint) rather than on the executor heap; the choice is recorded in the
+checkpoint and kept on restart.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ from basketry.session import checkpoint_root
 from basketry.sources.warehouse import Warehouse
 
 BATCH_TABLE = "order_changes_batch"
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+STATE_STORES = {
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 
 def change_files(path: str) -> str:
@@ -87,11 +92,14 @@ def start_order_changes_merge(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    state_store: str | None = None,
 ) -> StreamingQuery:
     """Start the stream; its checkpoint is ``<spark.checkpoint.dir>/streams/<checkpoint_name>``.
 
     ``available_now`` drains what is there and stops; otherwise the query
-    runs continuously with ``processing_time`` triggers.
+    runs continuously with ``processing_time`` triggers. ``state_store``
+    ("rocksdb") picks the state store for a new checkpoint; the session's
+    own setting is restored once the query has started.
     """
     table = table or schemas.silver_name("orders")
     location = f"{checkpoint_root(spark)}/streams/{checkpoint_name}"
@@ -105,7 +113,17 @@ def start_order_changes_merge(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    if state_store is None:
+        return writer.start()
+    previous = spark.conf.get(STATE_STORE_CONF, None)
+    spark.conf.set(STATE_STORE_CONF, STATE_STORES[state_store])
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(STATE_STORE_CONF)
+        else:
+            spark.conf.set(STATE_STORE_CONF, previous)
 
 
 def run_until_drained(

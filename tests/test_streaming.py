@@ -87,3 +87,22 @@ def test_a_crash_inside_a_micro_batch_is_recovered_on_restart(spark, tmp_path, w
 
     stream.run_until_drained(spark, str(feed), warehouse, checkpoint_name=checkpoint)
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == expected
+
+
+def test_rocksdb_state_store(spark, tmp_path, warehouse):
+    expected = _setup(spark, tmp_path, warehouse)
+    feed = tmp_path / "feed"
+    _write_feed(spark, feed, made_up.ORDER_CHANGES)
+    before = spark.conf.get(stream.STATE_STORE_CONF, None)
+    query = stream.start_order_changes_merge(
+        spark, str(feed), warehouse, checkpoint_name=f"rocks_{tmp_path.name}", state_store="rocksdb"
+    )
+    query.awaitTermination()
+    assert spark.conf.get(stream.STATE_STORE_CONF, None) == before
+    assert oracle.normalize(warehouse.read("silver_orders").collect()) == expected
+    from pathlib import Path
+
+    from basketry.session import checkpoint_root
+
+    offsets = Path(checkpoint_root(spark).removeprefix("file:")) / "streams" / f"rocks_{tmp_path.name}" / "offsets"
+    assert "RocksDBStateStoreProvider" in (offsets / "0").read_text()
