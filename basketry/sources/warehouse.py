@@ -10,8 +10,10 @@ new contents are written to a staging table first, a one-row marker records
 that the staging table is complete, and only then is the target overwritten.
 If a job stops during that last copy, :meth:`Warehouse.finish_pending` (called
 before the next update) completes it from the staging table, so the target is
-never rebuilt from a half-written copy of itself. This is not a transaction
-log: it assumes one writer per table.
+never rebuilt from a half-written copy of itself. Any complete write of the
+target clears the marker, so a table rebuilt from upstream is never replaced
+by an older staged copy. This is not a transaction log: it assumes one writer
+per table.
 """
 
 from __future__ import annotations
@@ -64,6 +66,10 @@ class Warehouse:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(name))
         self._register(name, df, list(partition_by or []))
+        if not name.endswith((_STAGED_SUFFIX, _MARKER_SUFFIX)) and self.exists(name + _MARKER_SUFFIX):
+            # the table now holds complete new contents: an unfinished
+            # replacement staged earlier is obsolete and must not be replayed
+            self.write(self._marker(name, False), name + _MARKER_SUFFIX)
         return int(observation.get["rows"])
 
     def _register(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
@@ -133,8 +139,8 @@ class Warehouse:
     def finish_pending(self, name: str) -> None:
         """Complete a replacement of ``name`` that stopped after its staging write."""
         if self._pending(name):
+            # writing the table also marks the replacement finished
             self.write(self.read(name + _STAGED_SUFFIX), name)
-            self.write(self._marker(name, False), name + _MARKER_SUFFIX)
 
     def replace(self, df: DataFrame, name: str, finish_pending: bool = True) -> int:
         """Replace ``name`` with ``df``, where ``df`` may be computed from ``name`` itself.
@@ -147,9 +153,8 @@ class Warehouse:
         staged = name + _STAGED_SUFFIX
         self.write(df, staged)
         self.write(self._marker(name, True), name + _MARKER_SUFFIX)
-        rows = self.write(self.read(staged), name)
-        self.write(self._marker(name, False), name + _MARKER_SUFFIX)
-        return rows
+        # the final copy also marks the replacement finished
+        return self.write(self.read(staged), name)
 
     def write_all(self, tables: dict[str, DataFrame], parallelism: int = 8) -> dict[str, int]:
         """Write independent tables concurrently; returns rows written per table.

@@ -128,3 +128,19 @@ def test_merge_audit_counts(spark, tmp_path):
 def test_silver_orders_of_merge_use_exact_status(spark):
     rows = spark.createDataFrame([(1, 1, None, "Delivered "), (2, 1, dt.date(2026, 1, 2), "Delivered")], schemas.ORDERS)
     assert [r.is_completed for r in silver_orders(rows).collect()] == [0, 1]
+
+
+def test_a_rebuilt_table_is_not_replaced_by_a_stale_staged_copy(spark, tmp_path, warehouse):
+    src = made_up.write_tables(spark, tmp_path / "src")
+    layers.land_bronze(spark, src, warehouse, entities=["orders"])
+    layers.build_silver(warehouse, entities=["orders"])
+    # left over from an earlier run that stopped before its final copy: a staged
+    # table holding rows that no longer exist upstream
+    stale = warehouse.read("silver_orders").where("order_id = 10")
+    warehouse.write(stale, "silver_orders__staged")
+    warehouse.write(spark.createDataFrame([("silver_orders", True)], "table_name string, staged boolean"),
+                    "silver_orders__replace_marker")
+    # the full job rebuilds silver from bronze, then merges
+    layers.build_silver(warehouse, entities=["orders"])
+    layers.merge_order_changes(warehouse, raw.read_order_changes(spark, src))
+    assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
