@@ -109,17 +109,29 @@ def build_gold(warehouse: Warehouse) -> dict[str, int]:
     return warehouse.write_all(gold_frames(warehouse))
 
 
-def stored_id_assignments(warehouse: Warehouse, changes: DataFrame, target: DataFrame) -> DataFrame:
+def stored_id_assignments(
+    warehouse: Warehouse, changes: DataFrame, target: DataFrame, base: DataFrame | None = None
+) -> DataFrame:
     """Ids of keyless changes, assigned once and stored.
 
     Change ids already in :data:`ORDER_CHANGE_IDS` keep their ids; only new
     keyless changes are numbered, above both the target's largest id and
     every id assigned before. A replay of the same feed therefore assigns
     nothing, and a rerun after a stop reuses the ids it stored.
+
+    ``base`` is the order table as exported (bronze), which never holds
+    merged rows. A stored id at or below its largest id was assigned for an
+    older export; then every keyless change is numbered afresh.
     """
     keyless = merge.keyless_changes(changes)
-    if warehouse.exists(ORDER_CHANGE_IDS):
-        known = warehouse.read(ORDER_CHANGE_IDS)
+    known = warehouse.read(ORDER_CHANGE_IDS) if warehouse.exists(ORDER_CHANGE_IDS) else None
+    if known is not None and base is not None:
+        check = known.agg(F.min("order_id").alias("lowest")).crossJoin(
+            base.agg(F.max("order_id").alias("highest"))
+        ).first()
+        if check.lowest is not None and check.highest is not None and check.lowest <= check.highest:
+            known = None
+    if known is not None:
         fresh = keyless.join(known.select("change_id"), "change_id", "left_anti")
         floor = target.select("order_id").unionByName(known.select("order_id")).agg(
             F.coalesce(F.max("order_id"), F.lit(0)).cast("bigint").alias("_floor")
@@ -128,6 +140,7 @@ def stored_id_assignments(warehouse: Warehouse, changes: DataFrame, target: Data
             numbered = merge.assign_ids(fresh, target, floor=floor).select("change_id", "order_id")
             warehouse.replace(known.select("change_id", "order_id").unionByName(numbered), ORDER_CHANGE_IDS)
     else:
+        # numbered from the feed and the target alone, so a direct write is safe
         numbered = merge.assign_ids(keyless, target).select("change_id", "order_id")
         warehouse.write(numbered, ORDER_CHANGE_IDS)
     ids = warehouse.read(ORDER_CHANGE_IDS)
@@ -144,7 +157,9 @@ def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | N
     table = table or schemas.silver_name("orders")
     warehouse.finish_pending(table)
     target = warehouse.read(table)
-    assigned = stored_id_assignments(warehouse, changes, target)
+    bronze = schemas.bronze_name("orders")
+    base = warehouse.read(bronze) if warehouse.exists(bronze) else None
+    assigned = stored_id_assignments(warehouse, changes, target, base)
     merged = merge.merge_changes(target.select(*schemas.ORDERS.fieldNames()), changes, assigned)
     # an unfinished replacement was completed above, before the target was read
     return warehouse.replace(merged, table, finish_pending=False)

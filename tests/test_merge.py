@@ -144,3 +144,15 @@ def test_a_rebuilt_table_is_not_replaced_by_a_stale_staged_copy(spark, tmp_path,
     layers.build_silver(warehouse, entities=["orders"])
     layers.merge_order_changes(warehouse, raw.read_order_changes(spark, src))
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
+
+
+def test_ids_stored_for_an_older_export_are_assigned_afresh(spark, tmp_path, warehouse):
+    src = made_up.write_tables(spark, tmp_path / "src")
+    layers.land_bronze(spark, src, warehouse, entities=["orders"])
+    layers.build_silver(warehouse, entities=["orders"])
+    # ids stored by a run over an older export whose largest order id was lower
+    warehouse.write(spark.createDataFrame([(902, 18), (905, 19)], "change_id bigint, order_id bigint"),
+                    layers.ORDER_CHANGE_IDS)
+    layers.merge_order_changes(warehouse, raw.read_order_changes(spark, src))
+    assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
+    assert sorted(tuple(r) for r in warehouse.read(layers.ORDER_CHANGE_IDS).collect()) == [(902, 20), (905, 21)]
