@@ -12,9 +12,10 @@ dimensions to (key, attributes, number of copies). Joining those distinct
 keys multiplies a per-key sum by the number of matching rows on the other
 side, which is exactly what the row-level join would have summed, because
 decimal sums are exact. This keeps the lines' shuffle to the partial
-aggregates, and no join key can be skewed: each appears at most once per
-side, however many lines the best-selling product or a repeated order has.
-Spark's partial aggregation folds a hot key's rows before any shuffle.
+aggregates, and no join key can be skewed: a key appears once per side (once
+per distinct attribute version, such as a customer's two names), however
+many lines the best-selling product or a repeated order has. Spark's partial
+aggregation folds a hot key's rows before any shuffle.
 """
 
 from __future__ import annotations

@@ -27,6 +27,7 @@ def test_parquet_with_a_missing_column_fails(spark, tmp_path):
 
 def test_csv_export_reads_with_declared_types(spark, tmp_path):
     path = tmp_path / "payments.csv"
+    # made-up payments, written for this test
     path.write_text(
         "payment_id,order_id,payment_method,amount,payment_status,payment_date\r\n"
         "9001,5001,UPI,2.70,Success,2025-06-01\r\n"
