@@ -83,7 +83,9 @@ def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "
     least ``basketry.join.hotKeyRows`` rows, at most 1,000 such keys) meet a
     broadcast of just those keys' dimension rows, so a key holding a third of
     the fact never lands in one task; all other rows take a sort-merge join.
-    The fact table is never the broadcast side, and no row is dropped.
+    A dimension holds one row (or a few versions) per key, so the hot keys'
+    rows are at most a few thousand. The fact table is never the broadcast
+    side, and no row is dropped.
     """
     if has_at_most(dimension, broadcast_row_limit(dimension)):
         return fact.join(F.broadcast(dimension), key, how)
