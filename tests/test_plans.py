@@ -91,3 +91,18 @@ def test_hot_keys_are_split_from_the_merge_join(spark, sf001):
     finally:
         spark.conf.unset("basketry.broadcast.maxRows")
         spark.conf.unset("basketry.join.hotKeyRows")
+
+
+@pytest.mark.parametrize("name", ["customer_revenue_rank", "product_rank_in_category", "top_products_in_category", "assign_order_ids"])
+def test_rank_jobs_on_the_large_data_path(spark, sf001, name):
+    import oracle
+
+    # no broadcast of the ranks, and values on 3 or more rows treated as hot
+    spark.conf.set("basketry.broadcast.maxRows", "0")
+    spark.conf.set("basketry.join.hotKeyRows", "3")
+    try:
+        problem = oracle.diff(getattr(Q, name)(spark, sf001), sf001, oracle.expected_sql(name))
+        assert problem is None, f"{name}: {problem}"
+    finally:
+        spark.conf.unset("basketry.broadcast.maxRows")
+        spark.conf.unset("basketry.join.hotKeyRows")
