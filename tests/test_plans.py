@@ -106,3 +106,22 @@ def test_rank_jobs_on_the_large_data_path(spark, sf001, name):
     finally:
         spark.conf.unset("basketry.broadcast.maxRows")
         spark.conf.unset("basketry.join.hotKeyRows")
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["revenue_by_customer", "revenue_by_month", "category_month_revenue", "order_payment_reconciliation",
+     "average_order_value", "merge_audit", "join_reconciliation", "quality_audit"],
+)
+def test_reports_with_sort_merge_joins_only(spark, sf001, name):
+    import oracle
+
+    # as on large inputs: no side is small enough to broadcast
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(Q, name)(spark, sf001)
+        assert "SortMergeJoin" in _plan(df)
+        problem = oracle.diff(df, sf001, oracle.expected_sql(name))
+        assert problem is None, f"{name}: {problem}"
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
