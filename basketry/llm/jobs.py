@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontaminate, html_text, line_dedup, line_quality, mixing, quality_rules, secret_scan, simhash, url_trust
+from basketry.llm import decontaminate, html_text, line_dedup, line_quality, mixing, passages, quality_rules, secret_scan, simhash, url_trust
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -45,6 +45,11 @@ def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return simhash.group_report(_table(spark, source_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages that stand in several documents, or several times in one."""
+    return passages.repeated_passages(_table(spark, source_dir, "documents"))
+
+
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Learnt quality score of every document."""
     return line_quality.quality_scores(_table(spark, source_dir, "documents"), _table(spark, source_dir, "labels"))

@@ -67,15 +67,13 @@ def text_counts(documents: DataFrame, keep: Sequence[str], text_col: str = "text
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
     counted = counted.withColumn("_windows", F.when(repeats, packed).otherwise(F.array().cast("array<bigint>")))
 
-    def same_hash(a: Column, b: Column) -> Column:
-        return F.shiftright(a, _POSITION_BITS) == F.shiftright(b, _POSITION_BITS)
-
     # neighbours in hash order that may be equal
-    alike = F.filter(
+    alike = F.zip_with(
         "_windows",
-        lambda x, i: F.coalesce(same_hash(x, F.get("_windows", i + 1)), F.lit(False))
-        | F.coalesce(same_hash(x, F.get("_windows", i - 1)), F.lit(False)),
+        F.slice("_windows", 2, F.greatest(F.size("_windows"), F.lit(1))),
+        lambda a, b: F.when(F.shiftright(a.bitwiseXOR(b), _POSITION_BITS) == 0, F.array(a, b)),
     )
+    alike = F.array_distinct(F.flatten(F.array_compact(alike)))
     position = F.lit((1 << _POSITION_BITS) - 1)
     likely = counted.withColumn(
         "_windows",
