@@ -36,7 +36,6 @@ BROADCAST_ROWS_CONF = "basketry.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 HOT_KEY_ROWS_CONF = "basketry.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000_000
-MAX_HOT_KEYS = 1000
 
 
 def broadcast_row_limit(df: DataFrame) -> int:
@@ -47,11 +46,11 @@ def hot_key_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_CONF, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def hot_keys(fact: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS) -> list:
+def hot_keys(fact: DataFrame, key: str, min_rows: int) -> list:
     """Values of ``key`` on at least ``min_rows`` fact rows, the most frequent first.
 
-    One aggregation over the key column, folded map-side; at most ``limit``
-    values come back to the driver.
+    One aggregation over the key column, folded map-side; at most (fact rows /
+    ``min_rows``) values come back to the driver.
     """
     found = (
         fact.where(F.col(key).isNotNull())
@@ -59,7 +58,6 @@ def hot_keys(fact: DataFrame, key: str, min_rows: int, limit: int = MAX_HOT_KEYS
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") >= min_rows)
         .orderBy(F.col("_rows").desc())
-        .limit(limit)
         .collect()
     )
     return [row[0] for row in found]
@@ -80,7 +78,7 @@ def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "
 
     A dimension of at most ``basketry.broadcast.maxRows`` rows is broadcast.
     A larger one is joined in two parts: fact rows whose key is hot (on at
-    least ``basketry.join.hotKeyRows`` rows, at most 1,000 such keys) meet a
+    least ``basketry.join.hotKeyRows`` rows) meet a
     broadcast of just those keys' dimension rows, so a key holding a third of
     the fact never lands in one task; all other rows take a sort-merge join.
     A dimension holds one row (or a few versions) per key, so the hot keys'
@@ -211,8 +209,10 @@ def order_snowflake(
 ) -> DataFrame:
     """One denormalised row per matching customer, order, line, product and category."""
     lines = with_line_total(items).select("order_id", "product_id", "quantity", "line_total")
+    # the catalogue first: hot products are then counted on a plain scan of the lines
+    lines = join_dimension(lines, product_categories(products, categories), "product_id")
     buyers = _orders_with_customers(orders, customers, ["order_date", "order_status"], ["name"])
-    return join_dimension(buyers.join(lines, "order_id"), product_categories(products, categories), "product_id").select(
+    return lines.join(buyers, "order_id").select(
         "customer_id", "name", "order_id", "order_date", "order_status",
         "product_id", "product_name", "category_name", "quantity", "line_total",
     )

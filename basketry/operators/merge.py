@@ -97,6 +97,22 @@ def latest_per_key(changes: DataFrame, key: str = "order_id", order: Sequence[st
     )
 
 
+def latest_changes(changes: DataFrame) -> DataFrame:
+    """The newest change of every order, and of every new order that has no id yet.
+
+    A feed folded this way merges like the whole feed, and folding again, with
+    more changes in any order or the same ones repeated, gives the same rows as
+    folding all at once. Works on batches and streams.
+    """
+    latest = F.max_by(F.struct(*CHANGE_COLUMNS), F.struct("changed_at", "change_id"))
+    return (
+        changes.withColumn("_new_order", F.when(F.col("order_id").isNull(), F.col("change_id")))
+        .groupBy("order_id", "_new_order")
+        .agg(latest.alias("_latest"))
+        .select(*[F.col(f"_latest.{c}").alias(c) for c in CHANGE_COLUMNS])
+    )
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """Merge ``source`` into ``target`` by ``keys``; ``source`` has one row per key.
 

@@ -39,7 +39,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.joins import MAX_HOT_KEYS, broadcast_row_limit, hot_key_rows
+from basketry.operators.joins import broadcast_row_limit, hot_key_rows
 from basketry.session import materialize
 from basketry.sources.literal import literal_rows
 
@@ -68,10 +68,11 @@ def rank_by(
     accuracy: int = 10000,
     materialize_input: bool = True,
 ) -> DataFrame:
-    """Add ``rank_col`` (INT): SQL ``rank()`` of ``value`` within ``partition_by``.
+    """Add ``rank_col`` (BIGINT): SQL ``rank()`` of ``value`` within ``partition_by``.
 
     Higher values rank first when ``descending``; NULL values always rank
-    last, sharing 1 + the number of non-NULL rows of their group.
+    last, sharing 1 + the number of non-NULL rows of their group. Rows with a NULL
+    in ``partition_by`` form a group like any other.
     """
     keys = list(partition_by)
     v = F.col(value)
@@ -93,7 +94,7 @@ def rank_by(
 
     if keys:
         bounds = materialize(distinct.groupBy(*keys).agg(quantiles))
-        bucketed = distinct.join(bounds, keys).withColumn(
+        bucketed = _null_safe_join(distinct, bounds, keys).withColumn(
             _B, _bucket_of(v, F.col(_BOUNDS), descending, buckets)
         ).drop(_BOUNDS)
     else:
@@ -124,8 +125,8 @@ def rank_by(
             F.lit(0),
         ),
     )
-    ranks = within.join(offsets, [*keys, _B]).select(
-        *keys, value, (F.lit(1) + F.col(_OFF) + F.col(_BEFORE)).cast("int").alias(rank_col), _N
+    ranks = _null_safe_join(within, offsets, [*keys, _B]).select(
+        *keys, value, (F.lit(1) + F.col(_OFF) + F.col(_BEFORE)).cast("bigint").alias(rank_col), _N
     )
     return _attach_ranks(df, ranks, [*keys, value], rank_col, total_rows)
 
@@ -144,7 +145,7 @@ def _attach_ranks(df: DataFrame, ranks: DataFrame, cols: list[str], rank_col: st
     if total_rows is not None and total_rows <= broadcast_row_limit(df):
         # distinct pairs are never more than rows: the ranks are provably small
         return _null_safe_join(df, F.broadcast(ranks.drop(_N)), cols)
-    hot = ranks.where(F.col(_N) >= hot_key_rows(df)).orderBy(F.col(_N).desc()).limit(MAX_HOT_KEYS)
+    hot = ranks.where(F.col(_N) >= hot_key_rows(df))
     found = hot.drop(_N).collect()
     ranks = ranks.drop(_N)
     if not found:

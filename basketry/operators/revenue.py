@@ -245,6 +245,7 @@ def cancellation_rate(orders: DataFrame) -> DataFrame:
 def customer_revenue_rank(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Buying customers ranked by revenue, highest first; ties share a rank."""
     ranked = rank_by(revenue_per_customer(customers, orders, items), "total_revenue", rank_col="rank")
+    ranked = ranked.withColumn("rank", F.col("rank").cast("int"))
     return ranked.orderBy("rank", "customer_id")
 
 
@@ -291,7 +292,7 @@ def revenue_by_category_product(items: DataFrame, products: DataFrame, categorie
 def product_rank_in_category(items: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
     """Product names ranked by revenue within each category name; every rank is returned."""
     rows = revenue_by_category_product(items, products, categories)
-    return rank_by(rows, "revenue", partition_by=["category_name"], rank_col="rank")
+    return rank_by(rows, "revenue", partition_by=["category_name"], rank_col="rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 def top_products_in_category(items: DataFrame, products: DataFrame, categories: DataFrame, k: int = 3) -> DataFrame:

@@ -8,6 +8,8 @@ reads only bronze, gold and checks read only silver.
 
 from __future__ import annotations
 
+import logging
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +26,7 @@ from basketry.sources.warehouse import Warehouse
 GOLD_CATEGORY_REVENUE = "gold_category_revenue"
 GOLD_CUSTOMER_ORDERS_DETAILS = "gold_customer_orders_details"
 # id assignments of keyless changes, stored once so a rerun reuses them
-ORDER_CHANGE_IDS = "order_change_ids"
+LATEST_ORDER_CHANGES = "latest_order_changes"
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], layer: str | None = None) -> DataFrame:
@@ -104,65 +106,35 @@ def gold_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def build_gold(warehouse: Warehouse) -> dict[str, int]:
-    """Publish the two gold tables from silver; returns rows per table."""
-    return warehouse.write_all(gold_frames(warehouse))
+def store_changes(warehouse: Warehouse, changes: DataFrame, afresh: bool = False) -> None:
+    """Fold the changes into the stored latest change per order; ``afresh`` forgets earlier feeds."""
+    warehouse.finish_pending(LATEST_ORDER_CHANGES)
+    latest = merge.latest_changes(changes)
+    if afresh or not warehouse.exists(LATEST_ORDER_CHANGES):
+        warehouse.write(latest, LATEST_ORDER_CHANGES)
+        return
+    known = warehouse.read(LATEST_ORDER_CHANGES).select(*merge.CHANGE_COLUMNS)
+    warehouse.replace(merge.latest_changes(known.unionByName(latest)), LATEST_ORDER_CHANGES, finish_pending=False)
 
 
-def stored_id_assignments(
-    warehouse: Warehouse, changes: DataFrame, target: DataFrame, base: DataFrame | None = None
-) -> DataFrame:
-    """Ids of keyless changes, assigned once and stored.
+def apply_stored_changes(warehouse: Warehouse, table: str | None = None) -> int:
+    """Rewrite silver orders as the landed orders with all stored changes applied."""
+    landed = warehouse.read(schemas.bronze_name("orders"))
+    merged = merge.merge_changes(landed, warehouse.read(LATEST_ORDER_CHANGES))
+    return warehouse.replace(merged, table or schemas.silver_name("orders"))
 
-    Change ids already in :data:`ORDER_CHANGE_IDS` keep their ids; only new
-    keyless changes are numbered, above both the target's largest id and
-    every id assigned before. A replay of the same feed therefore assigns
-    nothing, and a rerun after a stop reuses the ids it stored.
 
-    ``base`` is the order table as exported (bronze), which never holds
-    merged rows. A stored id at or below its largest id was assigned for an
-    older export; then every keyless change is numbered afresh.
-    """
-    keyless = merge.keyless_changes(changes)
-    known = warehouse.read(ORDER_CHANGE_IDS) if warehouse.exists(ORDER_CHANGE_IDS) else None
-    if known is not None and base is not None:
-        check = known.agg(F.min("order_id").alias("lowest")).crossJoin(
-            base.agg(F.max("order_id").alias("highest"))
-        ).first()
-        if check.lowest is not None and check.highest is not None and check.lowest <= check.highest:
-            known = None
-    if known is not None:
-        fresh = keyless.join(known.select("change_id"), "change_id", "left_anti")
-        floor = target.select("order_id").unionByName(known.select("order_id")).agg(
-            F.coalesce(F.max("order_id"), F.lit(0)).cast("bigint").alias("_floor")
-        )
-        if fresh.limit(1).count():
-            numbered = merge.assign_ids(fresh, target, floor=floor).select("change_id", "order_id")
-            warehouse.replace(known.select("change_id", "order_id").unionByName(numbered), ORDER_CHANGE_IDS)
-    else:
-        # numbered from the feed and the target alone, so a direct write is safe
-        numbered = merge.assign_ids(keyless, target).select("change_id", "order_id")
-        warehouse.write(numbered, ORDER_CHANGE_IDS)
-    ids = warehouse.read(ORDER_CHANGE_IDS)
-    return keyless.drop("order_id").join(ids, "change_id").select(*merge.CHANGE_COLUMNS)
-
-
-def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | None = None) -> int:
-    """Upsert the change feed into stored silver orders, restart-safely.
-
-    A replacement that stopped halfway is finished first; ids come from the
-    stored assignments; the merge result is staged before it replaces the
-    table. Applying the same feed again leaves the table unchanged.
+def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | None = None, afresh: bool = False) -> int:
+    """Upsert a change feed into stored silver orders, restart-safely.
+
+    The latest change of every order is stored, and silver orders are always the
+    landed (bronze) orders with those changes applied. So feeds may arrive in any
+    order, in parts or repeatedly: the table ends as if they had come at once, an
+    older change never overwrites a newer one, and orders without an id are numbered
+    above the landed orders in ``change_id`` order.
     """
-    table = table or schemas.silver_name("orders")
-    warehouse.finish_pending(table)
-    target = warehouse.read(table)
-    bronze = schemas.bronze_name("orders")
-    base = warehouse.read(bronze) if warehouse.exists(bronze) else None
-    assigned = stored_id_assignments(warehouse, changes, target, base)
-    merged = merge.merge_changes(target.select(*schemas.ORDERS.fieldNames()), changes, assigned)
-    # an unfinished replacement was completed above, before the target was read
-    return warehouse.replace(merged, table, finish_pending=False)
+    store_changes(warehouse, changes, afresh)
+    return apply_stored_changes(warehouse, table)
 
 
 QUALITY_FINDINGS = "quality_findings"
@@ -177,11 +149,13 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt
     """
     bronze = land_bronze(spark, source_dir, warehouse, fmt=fmt)
     silver = build_silver(warehouse)
-    # checks and gold only read silver: write them together
-    published = warehouse.write_all({**gold_frames(warehouse), QUALITY_FINDINGS: quality_checks(warehouse)})
-    gold = {name: published[name] for name in (GOLD_CATEGORY_REVENUE, GOLD_CUSTOMER_ORDERS_DETAILS)}
+    gold = warehouse.write_all(gold_frames(warehouse))
+    try:
+        warehouse.write(quality_checks(warehouse), QUALITY_FINDINGS)
+    except Exception:  # the checks only report: the run goes on without their findings
+        logging.getLogger(__name__).exception("the quality checks failed")
     silver[schemas.silver_name("orders")] = merge_order_changes(
-        warehouse, raw.read_order_changes(spark, source_dir, fmt)
+        warehouse, raw.read_order_changes(spark, source_dir, fmt), afresh=True
     )
     return (
         counts_frame(spark, bronze, "bronze")

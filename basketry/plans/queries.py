@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -407,7 +407,7 @@ def incremental_order_merge(spark: SparkSession, source_dir: str, run: str = "in
     warehouse = default_warehouse(spark, source_dir, run)
     layers.land_bronze(spark, source_dir, warehouse, entities=["orders"])
     layers.build_silver(warehouse, entities=["orders"])
-    layers.merge_order_changes(warehouse, raw.read_order_changes(spark, source_dir))
+    layers.merge_order_changes(warehouse, raw.read_order_changes(spark, source_dir), afresh=True)
     return warehouse.read(schemas.silver_name("orders"))
 
 
@@ -429,19 +429,25 @@ def orders_from_id(spark: SparkSession, source_dir: str, min_id: int | None = No
 
 
 def order_changes_stream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stream the change feed into freshly built silver orders until it is drained.
+    """Stream the change feed into silver orders until it is drained.
 
-    Each call uses its own warehouse and checkpoint, so it starts from the raw
-    orders; a restart of one stream resumes from its checkpoint.
+    The run is named after its input files. A call that follows a stopped one goes on
+    from its checkpoint, a call after a finished one finds nothing left to do, and a
+    changed export starts afresh from its own orders.
     """
-    run = uuid.uuid4().hex[:8]
-    warehouse = default_warehouse(spark, source_dir, run=f"stream_{run}")
-    layers.land_bronze(spark, source_dir, warehouse, entities=["orders"])
-    layers.build_silver(warehouse, entities=["orders"])
-    change_stream.run_until_drained(
-        spark,
-        raw.raw_path(source_dir, schemas.ORDER_CHANGES_STEM),
-        warehouse,
-        checkpoint_name=f"order_changes_{run}",
-    )
+    changes = raw.raw_path(source_dir, schemas.ORDER_CHANGES_STEM)
+    stem, _ = schemas.RAW_TABLES["orders"]
+    run = f"stream_{_input_version(spark, raw.raw_path(source_dir, stem), changes)}"
+    warehouse = default_warehouse(spark, source_dir, run=run)
+    if not warehouse.exists(schemas.silver_name("orders")):
+        layers.land_bronze(spark, source_dir, warehouse, entities=["orders"])
+        layers.build_silver(warehouse, entities=["orders"])
+    change_stream.run_until_drained(spark, changes, warehouse, checkpoint_name=f"{warehouse.database}_{run}")
     return warehouse.read(schemas.silver_name("orders"))
+
+
+def _input_version(spark: SparkSession, *paths: str) -> str:
+    """A short name for the files under ``paths`` as they are now: their names, sizes and times."""
+    about = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = [tuple(map(str, row)) for path in paths for row in spark.read.parquet(path).select(*about).distinct().collect()]
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:12]

@@ -3,12 +3,14 @@
 A raw export is a Parquet file (or folder) or a CSV file with a header. Each is
 read with its declared schema; when the file's own column names or types differ,
 the read fails with :class:`SchemaMismatchError` before any row is processed.
-For Parquet the check reads only the file footer; for CSV the header is checked
+For Parquet the check reads only the footer of every part file; for CSV the header is checked
 against the declared names and malformed values fail the job (FAILFAST).
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,10 +37,23 @@ def check_schema(actual: T.StructType, declared: T.StructType, what: str) -> Non
         )
 
 
+#: Footers of an export's part files that are read at the same time.
+FOOTERS_AT_ONCE = 32
+
+
 def read_parquet(spark: SparkSession, path: str, declared: T.StructType, what: str | None = None) -> DataFrame:
-    """Read a Parquet export, failing if its schema differs from ``declared``."""
+    """Read a Parquet export, failing if the schema of any part file differs from ``declared``.
+
+    Spark takes a folder's schema from one file and fills what the others lack with
+    NULL, so each file is checked by itself: a job of one task that reads its footer.
+    """
     df = spark.read.parquet(path)
     check_schema(df.schema, declared, what or path)
+    files = df.inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for file, schema in zip(files, pool.map(lambda f: spark.read.parquet(f).schema, files), strict=True):
+                check_schema(schema, declared, f"{what or path}, file {file}")
     return df.select(*declared.fieldNames())
 
 

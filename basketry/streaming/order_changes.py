@@ -12,9 +12,9 @@ Plan:
 * In ``update`` mode each micro-batch emits the current latest change of
   every order it touched. ``foreachBatch`` stores that batch in the
   warehouse and applies it with the batch merge
-  (:func:`basketry.plans.layers.merge_order_changes`): stored id assignments
-  make keyless orders get their id exactly once, and the staged replacement
-  survives a stop halfway. Re-running an epoch after a failure applies the
+  (:func:`basketry.plans.layers.merge_order_changes`), which adds it to the
+  stored latest changes and derives the orders from the landed ones, so the
+  table does not depend on how the feed was cut into batches. Re-running an epoch after a failure applies the
   same latest changes again, which changes nothing.
 
 State holds one row per changed order. For large feeds start the stream with
@@ -26,10 +26,10 @@ checkpoint and kept on restart.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketry import schemas
+from basketry.operators.merge import latest_changes
 from basketry.plans import layers
 from basketry.session import checkpoint_root
 from basketry.sources.warehouse import Warehouse
@@ -61,18 +61,6 @@ def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(change_files(path))
 
 
-def latest_change_per_order(changes: DataFrame) -> DataFrame:
-    """Streaming aggregate: the newest change of every order (keyless: of every new order)."""
-    value_cols = list(schemas.ORDER_CHANGES.fieldNames())
-    latest = F.max_by(F.struct(*value_cols), F.struct("changed_at", "change_id"))
-    return (
-        changes.withColumn("_new_order", F.when(F.col("order_id").isNull(), F.col("change_id")))
-        .groupBy("order_id", "_new_order")
-        .agg(latest.alias("_latest"))
-        .select(*[F.col(f"_latest.{c}").alias(c) for c in value_cols])
-    )
-
-
 def _apply_batch(warehouse: Warehouse, table: str):
     def apply(batch: DataFrame, epoch_id: int) -> None:
         # store the micro-batch first: the merge reads it several times, and a
@@ -104,7 +92,7 @@ def start_order_changes_merge(
     table = table or schemas.silver_name("orders")
     location = f"{checkpoint_root(spark)}/streams/{checkpoint_name}"
     writer = (
-        latest_change_per_order(read_change_stream(spark, changes_path, max_files_per_trigger))
+        latest_changes(read_change_stream(spark, changes_path, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", location)
         .foreachBatch(_apply_batch(warehouse, table))

@@ -92,7 +92,6 @@ def test_stored_merge_is_idempotent_and_reuses_ids(spark, tmp_path, warehouse):
     layers.build_silver(warehouse, entities=["orders"])
     layers.merge_order_changes(warehouse, changes)
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == first
-    assert warehouse.read(layers.ORDER_CHANGE_IDS).count() == 2
 
 
 def test_a_stop_after_staging_is_completed_on_the_next_update(spark, tmp_path, warehouse):
@@ -101,9 +100,8 @@ def test_a_stop_after_staging_is_completed_on_the_next_update(spark, tmp_path, w
     layers.build_silver(warehouse, entities=["orders"])
     target = warehouse.read("silver_orders")
     changes = raw.read_order_changes(spark, src)
-    # the merge stores its id assignments, stages its result, then stops before the final copy
-    assigned = layers.stored_id_assignments(warehouse, changes, target)
-    merged = merge.merge_changes(target.select(*schemas.ORDERS.fieldNames()), changes, assigned)
+    # the merge stages its result, then stops before the final copy
+    merged = merge.merge_changes(target.select(*schemas.ORDERS.fieldNames()), changes)
     warehouse.write(merged, "silver_orders__staged")
     warehouse.write(spark.createDataFrame([("silver_orders", True)], "table_name string, staged boolean"),
                     "silver_orders__replace_marker")
@@ -146,13 +144,25 @@ def test_a_rebuilt_table_is_not_replaced_by_a_stale_staged_copy(spark, tmp_path,
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
 
 
-def test_ids_stored_for_an_older_export_are_assigned_afresh(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
+def test_feeds_in_any_order_end_like_one_feed(spark, tmp_path, warehouse, order):
     src = made_up.write_tables(spark, tmp_path / "src")
     layers.land_bronze(spark, src, warehouse, entities=["orders"])
-    layers.build_silver(warehouse, entities=["orders"])
-    # ids stored by a run over an older export whose largest order id was lower
-    warehouse.write(spark.createDataFrame([(902, 18), (905, 19)], "change_id bigint, order_id bigint"),
-                    layers.ORDER_CHANGE_IDS)
-    layers.merge_order_changes(warehouse, raw.read_order_changes(spark, src))
+    changes = raw.read_order_changes(spark, src)
+    # keyed new order 500 may come before the orders that still need an id
+    for part in order:
+        layers.merge_order_changes(warehouse, changes.where(F.col("change_id") % 3 == part))
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
-    assert sorted(tuple(r) for r in warehouse.read(layers.ORDER_CHANGE_IDS).collect()) == [(902, 20), (905, 21)]
+
+
+def test_an_older_change_in_a_later_feed_changes_nothing(spark, warehouse):
+    orders = spark.createDataFrame([(7, 1, dt.date(2026, 1, 1), "Pending")], schemas.ORDERS)
+    warehouse.write(orders, "bronze_orders")
+
+    def feed(change_id, day, status):
+        row = (change_id, 7, 1, dt.date(2026, 1, 1), status, dt.datetime(2026, 1, day))
+        return spark.createDataFrame([row], schemas.ORDER_CHANGES)
+
+    layers.merge_order_changes(warehouse, feed(1, 5, "Delivered"))
+    layers.merge_order_changes(warehouse, feed(2, 3, "Preparing"))
+    assert [r.order_status for r in warehouse.read("silver_orders").collect()] == ["Delivered"]

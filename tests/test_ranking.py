@@ -23,7 +23,7 @@ def _as_set(df):
 
 
 rows = st.lists(
-    st.tuples(st.sampled_from(["a", "b", "c"]), st.one_of(st.none(), st.integers(-5, 5))),
+    st.tuples(st.sampled_from(["a", "b", None]), st.one_of(st.none(), st.integers(-5, 5))),
     min_size=0,
     max_size=60,
 )
@@ -47,9 +47,9 @@ def test_a_value_holding_a_third_of_the_rows(spark):
         assert _as_set(ours) == _as_set(_native(df, True, grouped))
 
 
-def test_rank_column_is_int(spark):
+def test_rank_column_is_bigint(spark):
     df = spark.createDataFrame([(1, "a", D(1))], SCHEMA)
-    assert rank_by(df, "v").schema["rank"].dataType.simpleString() == "int"
+    assert rank_by(df, "v").schema["rank"].dataType.simpleString() == "bigint"
 
 
 def test_hot_values_are_split_when_ranks_are_large(spark):

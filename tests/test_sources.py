@@ -87,3 +87,14 @@ def test_partitioned_table_round_trip(spark, warehouse):
     )
     # a filter on the partition columns prunes directories instead of reading them
     assert back.where("order_year = 2024").count() == 2
+
+
+@pytest.mark.parametrize("drifted_first", [True, False])
+@pytest.mark.parametrize("columns", ["category_id, category_name as name", "category_id", "string(category_id), category_name"])
+def test_every_part_file_of_an_export_is_checked(spark, tmp_path, drifted_first, columns):
+    good = spark.createDataFrame([(1, "Books")], "category_id bigint, category_name string")
+    parts = [good, good.selectExpr(*columns.split(", "))]
+    for part in reversed(parts) if drifted_first else parts:
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "categories.parquet"))
+    with pytest.raises(raw.SchemaMismatchError):
+        raw.read_parquet(spark, str(tmp_path / "categories.parquet"), schemas.RAW_TABLES["categories"][1])
