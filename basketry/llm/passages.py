@@ -109,10 +109,11 @@ def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         for texts in text_slices(batch.column(0)):
             found = Paragraphs(texts)
-            short = (found.shingles >> np.uint64(32)).astype(np.uint32).view(np.int32)
-            yield pa.record_batch(
-                {"digest": found.digest.view(np.int64), "shingles": pa.ListArray.from_arrays(pa.array(found.first, pa.int32()), pa.array(short))}
-            )
+            # four bytes of each hash are enough to tell the shingles of two paragraphs apart
+            short = (found.shingles >> np.uint64(32)).astype(np.uint32).tobytes()
+            first = (4 * found.first).tolist()
+            sets = [short[a:b] for a, b in zip(first, first[1:], strict=False)]
+            yield pa.record_batch({"digest": found.digest.view(np.int64), "shingles": pa.array(sets, pa.binary())})
 
 
 def linked_sets(sets: list[np.ndarray], similarity: float = SIMILARITY) -> np.ndarray:
@@ -147,12 +148,12 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"digest": ids[linked], "other": ids[labels[linked]]})
 
     for batch in batches:
-        for key, digest, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+        for key, digest, shingles in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
             if key != band:
                 yield from links()
                 band, digests, sets = key, [], []
             digests.append(digest)
-            sets.append(np.unique(shingles.values.to_numpy()))
+            sets.append(np.unique(np.frombuffer(shingles, np.uint32)))
     yield from links()
 
 
@@ -184,7 +185,7 @@ def repeated_passages(documents: DataFrame, id_col: str = "doc_id", text_col: st
         bands.repartition("band").sortWithinPartitions("band", "digest").mapInArrow(_colliding, "band bigint, digest bigint")
     )
     wanted = colliding.select("digest").distinct()
-    shingles = documents.select(text).mapInArrow(_shingle_rows, "digest bigint, shingles array<int>")
+    shingles = documents.select(text).mapInArrow(_shingle_rows, "digest bigint, shingles binary")
     shingles = shingles.join(wanted, "digest", "left_semi").groupBy("digest").agg(F.first("shingles").alias("shingles"))
     members = colliding.join(shingles, "digest").select("band", "digest", "shingles")
     links = members.repartition("band").sortWithinPartitions("band", "digest").mapInArrow(_verified, "digest bigint, other bigint")
