@@ -9,34 +9,25 @@ pieces:
 
 1. Collapse the rows to distinct (group, value) pairs with their multiplicity.
    A value shared by many rows becomes one row, so no later step is skewed.
-2. Cut each group's values into about ``buckets`` ranges at approximate
-   quantiles. Only these boundaries are materialized (observed while the
-   input is checkpointed when there is no group, else checkpointed per
-   group), so every later use sees the same cut. A bucket depends only on the
-   value, so ties stay together; a value holding many rows gets a bucket of
-   its own.
-3. Count rows per (group, bucket); a window over at most ``buckets + 1``
-   rows per group turns them into the number of rows in better buckets.
-4. Inside each bucket a window over its distinct values adds the rows with a
-   better value in the same bucket.
+2. Deal the pairs to partitions by ranges of (group, value) and store them, so
+   every later use sees the same cut. More data simply means more ranges.
+3. Count rows per (group, range); a window over at most one row per range turns
+   them into the number of rows in better ranges.
+4. Inside each range a window over its pairs adds the rows with a better value.
 5. Join the ranks back to the rows on (group, value), NULL-safe. The ranks
    are broadcast when the input's row count (observed while it is stored)
    proves them small; otherwise the (group, value) pairs holding at least
-   ``basketry.join.hotKeyRows`` rows (at most 1,000, known from step 1's
-   counts) are joined through a broadcast of their ranks and the rest with a
-   sort-merge join, so a value shared by a third of the rows is never one task.
-
-The quantile cut makes bucket sizes even, so each window task holds about
-``distinct values / buckets`` rows however the data is skewed.
+   ``basketry.join.hotKeyRows`` rows are joined through a broadcast of their ranks
+   and the rest with a sort-merge join, so a value shared by a third of the rows is
+   never one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketry.operators.joins import broadcast_row_limit, hot_key_rows
@@ -44,18 +35,9 @@ from basketry.session import materialize
 from basketry.sources.literal import literal_rows
 
 _N = "_rank_rows"
-_B = "_rank_bucket"
+_RANGE = "_rank_range"
 _OFF = "_rank_offset"
 _BEFORE = "_rank_before"
-_BOUNDS = "_rank_bounds"
-
-
-def _bucket_of(value: Column, bounds: Column, descending: bool, null_bucket: int) -> Column:
-    if descending:
-        inside = F.size(F.filter(bounds, lambda b: b > value))
-    else:
-        inside = F.size(F.filter(bounds, lambda b: b < value))
-    return F.when(value.isNull(), F.lit(null_bucket)).otherwise(inside)
 
 
 def rank_by(
@@ -64,71 +46,36 @@ def rank_by(
     partition_by: Sequence[str] = (),
     descending: bool = True,
     rank_col: str = "rank",
-    buckets: int = 128,
-    accuracy: int = 10000,
-    materialize_input: bool = True,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add ``rank_col`` (BIGINT): SQL ``rank()`` of ``value`` within ``partition_by``.
 
     Higher values rank first when ``descending``; NULL values always rank
     last, sharing 1 + the number of non-NULL rows of their group. Rows with a NULL
-    in ``partition_by`` form a group like any other.
+    in ``partition_by`` form a group like any other. ``ranges`` fixes the number of
+    pieces; by default Spark sizes them.
     """
     keys = list(partition_by)
-    v = F.col(value)
-    fractions = [i / buckets for i in range(1, buckets)]
-    quantiles = F.percentile_approx(v, fractions, accuracy).alias(_BOUNDS)
-    found = None
-    total_rows = None
-    if materialize_input:
-        # The rows to rank are usually an aggregate, far smaller than its
-        # inputs: store them once rather than recompute them for each pass.
-        # The same job counts them and, without groups, finds the boundaries.
-        observed = Observation(f"rank_input_{uuid.uuid4().hex[:8]}")
-        metrics = [F.count(F.lit(1)).alias("_rows")] + ([] if keys else [quantiles])
-        df = materialize(df.observe(observed, *metrics))
-        total_rows = observed.get["_rows"]
-        found = None if keys else observed.get[_BOUNDS]
-
-    distinct = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_N))
-
-    if keys:
-        bounds = materialize(distinct.groupBy(*keys).agg(quantiles))
-        bucketed = _null_safe_join(distinct, bounds, keys).withColumn(
-            _B, _bucket_of(v, F.col(_BOUNDS), descending, buckets)
-        ).drop(_BOUNDS)
-    else:
-        if found is None:
-            found = distinct.agg(quantiles).first()[0]
-        found = found or []
-        element_type = df.schema[value].dataType.simpleString()
-        literal = F.array(*[F.lit(x) for x in found]).cast(f"array<{element_type}>")
-        bucketed = distinct.withColumn(_B, _bucket_of(v, literal, descending, buckets))
-
-    order = v.desc_nulls_last() if descending else v.asc_nulls_last()
-    totals = bucketed.groupBy(*keys, _B).agg(F.sum(_N).alias(_N))
-    offsets = totals.withColumn(
-        _OFF,
-        F.coalesce(
-            F.sum(_N).over(
-                Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop(_N)
-    within = bucketed.withColumn(
-        _BEFORE,
-        F.coalesce(
-            F.sum(_N).over(
-                Window.partitionBy(*keys, _B).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    ranks = _null_safe_join(within, offsets, [*keys, _B]).select(
+    # The rows to rank are usually an aggregate, far smaller than its inputs: store
+    # them once rather than recompute them for each pass, and count them on the way.
+    observed = Observation(f"rank_input_{uuid.uuid4().hex[:8]}")
+    df = materialize(df.observe(observed, F.count(F.lit(1)).alias("_rows")))
+
+    best_first = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    pieces = [ranges] if ranges else []
+    pairs = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias(_N))
+    pairs = materialize(pairs.repartitionByRange(*pieces, *keys, best_first).withColumn(_RANGE, F.spark_partition_id()))
+
+    def rows_before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(_N).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    offsets = pairs.groupBy(*keys, _RANGE).agg(F.sum(_N).alias(_N))
+    offsets = offsets.withColumn(_OFF, rows_before(Window.partitionBy(*keys).orderBy(_RANGE))).drop(_N)
+    within = pairs.withColumn(_BEFORE, rows_before(Window.partitionBy(*keys, _RANGE).orderBy(best_first)))
+    ranks = _null_safe_join(within, offsets, [*keys, _RANGE]).select(
         *keys, value, (F.lit(1) + F.col(_OFF) + F.col(_BEFORE)).cast("bigint").alias(rank_col), _N
     )
-    return _attach_ranks(df, ranks, [*keys, value], rank_col, total_rows)
+    return _attach_ranks(df, ranks, [*keys, value], observed.get["_rows"])
 
 
 def _null_safe_join(rows: DataFrame, ranks: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
@@ -140,9 +87,9 @@ def _null_safe_join(rows: DataFrame, ranks: DataFrame, cols: list[str], how: str
     return joined.select("_l.*", *[F.col(f"_r.{c}") for c in ranks.columns if c not in cols])
 
 
-def _attach_ranks(df: DataFrame, ranks: DataFrame, cols: list[str], rank_col: str, total_rows: int | None) -> DataFrame:
+def _attach_ranks(df: DataFrame, ranks: DataFrame, cols: list[str], total_rows: int) -> DataFrame:
     """Join each row to the rank of its (group, value), without a hot key in one task."""
-    if total_rows is not None and total_rows <= broadcast_row_limit(df):
+    if total_rows <= broadcast_row_limit(df):
         # distinct pairs are never more than rows: the ranks are provably small
         return _null_safe_join(df, F.broadcast(ranks.drop(_N)), cols)
     hot = ranks.where(F.col(_N) >= hot_key_rows(df))

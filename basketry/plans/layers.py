@@ -108,20 +108,19 @@ def gold_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def store_changes(warehouse: Warehouse, changes: DataFrame, afresh: bool = False) -> None:
     """Fold the changes into the stored latest change per order; ``afresh`` forgets earlier feeds."""
-    warehouse.finish_pending(LATEST_ORDER_CHANGES)
     latest = merge.latest_changes(changes)
     if afresh or not warehouse.exists(LATEST_ORDER_CHANGES):
         warehouse.write(latest, LATEST_ORDER_CHANGES)
         return
     known = warehouse.read(LATEST_ORDER_CHANGES).select(*merge.CHANGE_COLUMNS)
-    warehouse.replace(merge.latest_changes(known.unionByName(latest)), LATEST_ORDER_CHANGES, finish_pending=False)
+    warehouse.write(merge.latest_changes(known.unionByName(latest)), LATEST_ORDER_CHANGES)
 
 
 def apply_stored_changes(warehouse: Warehouse, table: str | None = None) -> int:
     """Rewrite silver orders as the landed orders with all stored changes applied."""
     landed = warehouse.read(schemas.bronze_name("orders"))
     merged = merge.merge_changes(landed, warehouse.read(LATEST_ORDER_CHANGES))
-    return warehouse.replace(merged, table or schemas.silver_name("orders"))
+    return warehouse.write(merged, table or schemas.silver_name("orders"))
 
 
 def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | None = None, afresh: bool = False) -> int:

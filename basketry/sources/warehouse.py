@@ -1,19 +1,16 @@
 """Stored tables: Parquet folders under one warehouse location, named in Spark's catalog.
 
-Each table ``t`` lives in ``<location>/<t>`` and is registered as an external
-table ``<database>.<t>``, so it can be read with ``spark.table`` or SQL. Writes
-replace the whole table (rows and schema), so a rerun never appends.
-
-Spark refuses to overwrite a table that the writing query reads. An in-place
-update (the order merge) therefore goes through :meth:`Warehouse.replace`: the
-new contents are written to a staging table first, a one-row marker records
-that the staging table is complete, and only then is the target overwritten.
-If a job stops during that last copy, :meth:`Warehouse.finish_pending` (called
-before the next update) completes it from the staging table, so the target is
-never rebuilt from a half-written copy of itself. Any complete write of the
-target clears the marker, so a table rebuilt from upstream is never replaced
-by an older staged copy. This is not a transaction log: it assumes one writer
-per table.
+Each table ``t`` is registered as an external table ``<database>.t``, so it can be
+read with ``spark.table`` or SQL. Writes replace the whole table (rows and schema),
+so a rerun never appends.
+
+A table has two folders, ``<location>/t/a`` and ``<location>/t/b``. A write goes to the
+one that is not in use, and only then does the catalog entry switch to it. Readers
+therefore find all old or all new rows, a failed write leaves the old table as it
+was, and a table may be replaced by rows computed from itself. The folder in use is
+the one whose write finished last, told by the ``_SUCCESS`` file that Spark adds at
+the end of a write, so a new session finds it too. One writer per table is assumed.
+A DataFrame that was read before a replacement stays valid until the next one.
 """
 
 from __future__ import annotations
@@ -21,18 +18,10 @@ from __future__ import annotations
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from basketry.sources.literal import literal_rows
-
-_MARKER_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("staged", T.BooleanType())]
-)
-_STAGED_SUFFIX = "__staged"
-_MARKER_SUFFIX = "__replace_marker"
+COPIES = ("a", "b")
 
 
 class Warehouse:
@@ -53,69 +42,74 @@ class Warehouse:
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
+    def _finished_copy(self, name: str) -> str | None:
+        """The folder of the table's last finished write."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        finished = []
+        for copy in COPIES:
+            success = hadoop.Path(f"{self.path(name)}/{copy}/_SUCCESS")
+            files = success.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            if files.exists(success):
+                finished.append((files.getFileStatus(success).getModificationTime(), copy))
+        return max(finished)[1] if finished else None
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
         """Create ``name`` or replace all of its rows and its schema with ``df``.
 
-        Returns the number of rows written, counted by the write job itself
-        (an observed metric), so no second pass reads the table back.
+        ``df`` may be computed from ``name`` itself. Returns the number of rows
+        written, counted by the write job itself (an observed metric), so no second
+        pass reads the table back.
         """
+        if name not in self._current and self.exists(name):
+            self.read(name)  # readers must not be left on the folder that is written next
         observation = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        copy = COPIES[1] if self._finished_copy(name) == COPIES[0] else COPIES[0]
         writer = observed.write.mode("overwrite").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
-        self._register(name, df, list(partition_by or []))
-        if not name.endswith((_STAGED_SUFFIX, _MARKER_SUFFIX)) and self.exists(name + _MARKER_SUFFIX):
-            # the table now holds complete new contents: an unfinished
-            # replacement staged earlier is obsolete and must not be replayed
-            self.write(self._marker(name, False), name + _MARKER_SUFFIX)
+        writer.save(f"{self.path(name)}/{copy}")
+        self._register(name, copy, df, list(partition_by or []))
         return int(observation.get["rows"])
 
-    def _register(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
-        """Point the catalog entry at the files just written, with their schema and partitions."""
+    def _register(self, name: str, copy: str, df: DataFrame, partition_by: list[str]) -> None:
+        """Switch the catalog entry to the files just written, with their schema and partitions."""
         key = f"{self.database}.{name}"
+        location = f"{self.path(name)}/{copy}"
         # a partitioned table reads back with its partition columns last
         fields = [f for f in df.schema.fields if f.name not in partition_by] + [df.schema[c] for c in partition_by]
-        expected = [(f.name, f.dataType.simpleString()) for f in fields]
         if self.spark.catalog.tableExists(key):
             registered = self.spark.table(self.qualified(name)).schema
-            if [(f.name, f.dataType.simpleString()) for f in registered] != expected:
+            same = [(f.name, f.dataType) for f in registered] == [(f.name, f.dataType) for f in fields]
+            if same and not partition_by and not self._partitioned(key):
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{location}'")
+            else:
                 self.spark.sql(f"DROP TABLE {self.qualified(name)}")
         if not self.spark.catalog.tableExists(key):
             # declaring the schema spares Spark a job that infers it from the files
             columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
             partitioning = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-            self.spark.sql(
-                f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet{partitioning} "
-                f"LOCATION '{self.path(name)}'"
-            )
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet{partitioning} LOCATION '{location}'")
         if partition_by:
-            # the catalog tracks a partitioned table's folders: add new ones, drop gone ones
+            # the catalog tracks a partitioned table's folders
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(key)
         self._current.add(name)
 
+    def _partitioned(self, key: str) -> bool:
+        return any(column.isPartition for column in self.spark.catalog.listColumns(key))
+
     def exists(self, name: str) -> bool:
-        if self.spark.catalog.tableExists(f"{self.database}.{name}"):
-            return True
-        try:
-            self.spark.read.parquet(self.path(name)).schema
-        except AnalysisException:
-            return False
-        return True
+        return self._finished_copy(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The stored rows of ``name``; registers the table if this session has not yet."""
-        if name not in self._current:
-            if not self.spark.catalog.tableExists(f"{self.database}.{name}"):
-                self.spark.sql(
-                    f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet "
-                    f"LOCATION '{self.path(name)}'"
-                )
-            else:
-                self.spark.catalog.refreshTable(f"{self.database}.{name}")
-            self._current.add(name)
+        """The stored rows of ``name``; brings the catalog up to date if this object has not yet."""
+        if name not in self._current and (copy := self._finished_copy(name)):
+            stored = self.spark.read.parquet(f"{self.path(name)}/{copy}")
+            key = f"{self.database}.{name}"
+            known = self.spark.catalog.tableExists(key)
+            partition_by = [c.name for c in self.spark.catalog.listColumns(key) if c.isPartition] if known else []
+            self._register(name, copy, stored, partition_by)
         return self.spark.table(self.qualified(name))
 
     def sql(self, text: str) -> DataFrame:
@@ -127,35 +121,6 @@ class Warehouse:
         """Tables of this database known to the session: (namespace, tableName, isTemporary)."""
         return self.spark.sql(f"SHOW TABLES IN `{self.database}`").where(~F.col("isTemporary"))
 
-    def _marker(self, name: str, staged: bool) -> DataFrame:
-        return literal_rows(self.spark, [(name, staged)], _MARKER_SCHEMA)
-
-    def _pending(self, name: str) -> bool:
-        marker = name + _MARKER_SUFFIX
-        if not self.exists(marker):
-            return False
-        return bool(self.read(marker).where(F.col("staged")).limit(1).count())
-
-    def finish_pending(self, name: str) -> None:
-        """Complete a replacement of ``name`` that stopped after its staging write."""
-        if self._pending(name):
-            # writing the table also marks the replacement finished
-            self.write(self.read(name + _STAGED_SUFFIX), name)
-
-    def replace(self, df: DataFrame, name: str, finish_pending: bool = True) -> int:
-        """Replace ``name`` with ``df``, where ``df`` may be computed from ``name`` itself.
-
-        Returns the number of rows stored. Pass ``finish_pending=False`` when
-        the caller has already completed any earlier replacement of ``name``.
-        """
-        if finish_pending:
-            self.finish_pending(name)
-        staged = name + _STAGED_SUFFIX
-        self.write(df, staged)
-        self.write(self._marker(name, True), name + _MARKER_SUFFIX)
-        # the final copy also marks the replacement finished
-        return self.write(self.read(staged), name)
-
     def write_all(self, tables: dict[str, DataFrame], parallelism: int = 8) -> dict[str, int]:
         """Write independent tables concurrently; returns rows written per table.
 

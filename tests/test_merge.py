@@ -94,21 +94,19 @@ def test_stored_merge_is_idempotent_and_reuses_ids(spark, tmp_path, warehouse):
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == first
 
 
-def test_a_stop_after_staging_is_completed_on_the_next_update(spark, tmp_path, warehouse):
+def test_a_merge_that_stops_while_writing_is_completed_by_the_next(spark, tmp_path, warehouse):
     src = made_up.write_tables(spark, tmp_path / "src")
     layers.land_bronze(spark, src, warehouse, entities=["orders"])
     layers.build_silver(warehouse, entities=["orders"])
-    target = warehouse.read("silver_orders")
+    before = oracle.normalize(warehouse.read("silver_orders").collect())
     changes = raw.read_order_changes(spark, src)
-    # the merge stages its result, then stops before the final copy
-    merged = merge.merge_changes(target.select(*schemas.ORDERS.fieldNames()), changes)
-    warehouse.write(merged, "silver_orders__staged")
-    warehouse.write(spark.createDataFrame([("silver_orders", True)], "table_name string, staged boolean"),
-                    "silver_orders__replace_marker")
-    warehouse.finish_pending("silver_orders")
-    assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
-    # and a merge after it inserts nothing twice
-    layers.merge_order_changes(warehouse, raw.read_order_changes(spark, src))
+    merged = merge.merge_changes(warehouse.read("bronze_orders"), changes)
+    # the merge stops after some of its rows are written
+    stopping = merged.withColumn("order_id", F.expr("if(order_id = 10, raise_error('stopped'), order_id)"))
+    with pytest.raises(Exception, match="stopped"):
+        warehouse.write(stopping, "silver_orders")
+    assert oracle.normalize(warehouse.read("silver_orders").collect()) == before
+    layers.merge_order_changes(warehouse, changes)
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
 
 
@@ -128,22 +126,6 @@ def test_silver_orders_of_merge_use_exact_status(spark):
     assert [r.is_completed for r in silver_orders(rows).collect()] == [0, 1]
 
 
-def test_a_rebuilt_table_is_not_replaced_by_a_stale_staged_copy(spark, tmp_path, warehouse):
-    src = made_up.write_tables(spark, tmp_path / "src")
-    layers.land_bronze(spark, src, warehouse, entities=["orders"])
-    layers.build_silver(warehouse, entities=["orders"])
-    # left over from an earlier run that stopped before its final copy: a staged
-    # table holding rows that no longer exist upstream
-    stale = warehouse.read("silver_orders").where("order_id = 10")
-    warehouse.write(stale, "silver_orders__staged")
-    warehouse.write(spark.createDataFrame([("silver_orders", True)], "table_name string, staged boolean"),
-                    "silver_orders__replace_marker")
-    # the full job rebuilds silver from bronze, then merges
-    layers.build_silver(warehouse, entities=["orders"])
-    layers.merge_order_changes(warehouse, raw.read_order_changes(spark, src))
-    assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
-
-
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
 def test_feeds_in_any_order_end_like_one_feed(spark, tmp_path, warehouse, order):
     src = made_up.write_tables(spark, tmp_path / "src")

@@ -1,4 +1,4 @@
-"""The bucketed rank equals SQL rank() on data with ties, NULLs and hot values."""
+"""The distributed rank equals SQL rank() on data with ties, NULLs and hot values."""
 
 from decimal import Decimal as D
 
@@ -35,7 +35,7 @@ def test_matches_sql_rank(spark, data, descending, grouped):
     df = spark.createDataFrame(
         [(i, g, None if v is None else D(v)) for i, (g, v) in enumerate(data)], SCHEMA
     )
-    ours = rank_by(df, "v", partition_by=["grp"] if grouped else [], descending=descending, buckets=4)
+    ours = rank_by(df, "v", partition_by=["grp"] if grouped else [], descending=descending, ranges=4)
     assert _as_set(ours) == _as_set(_native(df, descending, grouped))
 
 
@@ -43,7 +43,7 @@ def test_a_value_holding_a_third_of_the_rows(spark):
     data = [(i, "a", D(7)) for i in range(300)] + [(300 + i, "a", D(i % 400)) for i in range(600)]
     df = spark.createDataFrame(data, SCHEMA).repartition(5)
     for grouped in (False, True):
-        ours = rank_by(df, "v", partition_by=["grp"] if grouped else [], buckets=16)
+        ours = rank_by(df, "v", partition_by=["grp"] if grouped else [], ranges=16)
         assert _as_set(ours) == _as_set(_native(df, True, grouped))
 
 
@@ -60,7 +60,7 @@ def test_hot_values_are_split_when_ranks_are_large(spark):
     spark.conf.set("basketry.join.hotKeyRows", "100")
     try:
         for grouped in (False, True):
-            ours = rank_by(df, "v", partition_by=["grp"] if grouped else [], buckets=8)
+            ours = rank_by(df, "v", partition_by=["grp"] if grouped else [], ranges=8)
             assert _as_set(ours) == _as_set(_native(df, True, grouped))
     finally:
         spark.conf.unset("basketry.broadcast.maxRows")

@@ -8,6 +8,7 @@ import pytest
 from basketry import schemas
 from basketry.sources import raw
 from basketry.sources.raw import SchemaMismatchError
+from basketry.sources.warehouse import Warehouse
 
 
 def test_parquet_with_a_different_type_fails(spark, tmp_path):
@@ -66,8 +67,25 @@ def test_warehouse_overwrite_replaces_rows_and_lists_tables(spark, warehouse):
 def test_replace_may_read_the_table_it_replaces(spark, warehouse):
     warehouse.write(spark.createDataFrame([(1,), (2,)], "x int"), "numbers")
     current = warehouse.read("numbers")
-    warehouse.replace(current.selectExpr("x * 10 as x"), "numbers")
-    assert sorted(r.x for r in warehouse.read("numbers").collect()) == [10, 20]
+    for power in (1, 2):
+        warehouse.write(warehouse.read("numbers").selectExpr("x * 10 as x"), "numbers")
+        assert sorted(r.x for r in warehouse.read("numbers").collect()) == [10**power, 2 * 10**power]
+        # what was read before the first replacement is still there after it
+        assert power == 2 or sorted(r.x for r in current.collect()) == [1, 2]
+
+
+def test_a_failed_write_keeps_the_old_table(spark, warehouse):
+    warehouse.write(spark.range(3).toDF("x"), "numbers")
+    # made to fail after some rows are written
+    failing = spark.range(0, 1000, 1, 4).selectExpr("if(id = 999, raise_error('stop'), id) as x")
+    with pytest.raises(Exception, match="stop"):
+        warehouse.write(failing, "numbers")
+    fresh = Warehouse(spark, warehouse.location, warehouse.database)
+    for reader in (warehouse, fresh):
+        assert sorted(r.x for r in reader.read("numbers").collect()) == [0, 1, 2]
+    assert fresh.write(spark.range(5).selectExpr("id as x", "'new' as y"), "numbers") == 5
+    assert warehouse.read("numbers").count() == 5
+    assert warehouse.read("numbers").columns == ["x", "y"]
 
 
 def test_schema_describe(spark):

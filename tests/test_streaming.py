@@ -63,14 +63,14 @@ def test_a_crash_inside_a_micro_batch_is_recovered_on_restart(spark, tmp_path, w
     _write_feed(spark, feed, [c for c in changes if c[0] not in (900,)])
 
     real_write = Warehouse.write
-    calls = {"staged": 0}
+    calls = {"changes": 0}
 
     def failing_write(self, df, name, partition_by=None):
         rows = real_write(self, df, name, partition_by)
-        if name == "silver_orders__staged":
-            calls["staged"] += 1
-            if calls["staged"] == 2:
-                # the process dies after staging the second batch's result
+        if name == "latest_order_changes":
+            calls["changes"] += 1
+            if calls["changes"] == 2:
+                # the process dies between the second batch's two writes
                 raise RuntimeError("simulated executor loss")
         return rows
 
