@@ -12,13 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.operators import explore, joins, merge, quality, revenue
+from basketry.operators import customers, explore, joins, merge, quality, revenue
 from basketry.operators.silver import SILVER_BUILDERS
 from basketry.plans import layers
 from basketry.session import warehouse_root
@@ -315,6 +314,18 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     return revenue.approx_order_value_quantiles(_raw(spark, source_dir, "orders"), _raw(spark, source_dir, "order_items"))
 
 
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.cohort_retention(_raw(spark, source_dir, "orders"))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.rfm_scores(_raw(spark, source_dir, "orders"), _raw(spark, source_dir, "order_items"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.products_bought_together(_raw(spark, source_dir, "order_items"))
+
+
 # --- data quality ---------------------------------------------------------------
 
 
@@ -390,11 +401,11 @@ def prepare_order_batch(spark: SparkSession, source_dir: str, days: int = 3) ->
 
 
 def merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Upsert the keyed changes and store the merged orders (staged, restart-safe)."""
+    """Upsert the keyed changes and store the merged orders."""
     warehouse = default_warehouse(spark, source_dir, "merge_upsert")
     name = "merged_orders"
     merged = merge.merge_upsert(_raw(spark, source_dir, "orders"), raw.read_order_changes(spark, source_dir))
-    warehouse.replace(merged, name)
+    warehouse.write(merged, name)
     return warehouse.read(name)
 
 
