@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry import schemas
@@ -165,6 +165,29 @@ def merge_changes(orders: DataFrame, changes: DataFrame, assigned: DataFrame | N
     return silver_orders(upsert(orders.select(*ORDER_COLUMNS), source))
 
 
+def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each order header with the period in which it held.
+
+    An order's first version is its row in ``orders``, which has no ``change_id`` or
+    ``valid_from``; its changes follow by time. A version holds until the next one.
+    """
+    landed = orders.select(*ORDER_COLUMNS).distinct().withColumns(
+        {"change_id": F.lit(None).cast("bigint"), "valid_from": F.lit(None).cast("timestamp_ntz")}
+    )
+    versions = landed.unionByName(keyed_changes(changes, orders).withColumnRenamed("changed_at", "valid_from"))
+    in_time = Window.partitionBy("order_id").orderBy("valid_from", "change_id")  # NULLs come first
+    return versions.select(
+        "order_id",
+        "change_id",
+        "customer_id",
+        "order_date",
+        "order_status",
+        "valid_from",
+        F.lead("valid_from").over(in_time).alias("valid_to"),
+        F.lead(F.lit(True)).over(in_time).isNull().alias("is_current"),
+    )
+
+
 def merge_upsert(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert the feed's keyed changes (latest per order_id) into the order rows."""
     keyed = distinct_changes(changes).where(F.col("order_id").isNotNull())

@@ -9,8 +9,8 @@ reads only bronze, gold and checks read only silver.
 from __future__ import annotations
 
 import logging
-
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +19,16 @@ from pyspark.sql import types as T
 from basketry import schemas
 from basketry.operators import joins, merge, quality, revenue
 from basketry.operators.silver import SILVER_BUILDERS
+from basketry.session import materialize
 from basketry.sources import raw
 from basketry.sources.literal import literal_rows
 from basketry.sources.warehouse import Warehouse
 
 GOLD_CATEGORY_REVENUE = "gold_category_revenue"
 GOLD_CUSTOMER_ORDERS_DETAILS = "gold_customer_orders_details"
-# id assignments of keyless changes, stored once so a rerun reuses them
 LATEST_ORDER_CHANGES = "latest_order_changes"
+SEEN_ORDER_CHANGES = "seen_order_changes"
+ORDER_HISTORY = "order_history"
 
 
 def counts_frame(spark: SparkSession, counts: dict[str, int], layer: str | None = None) -> DataFrame:
@@ -136,6 +138,60 @@ def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | N
     return apply_stored_changes(warehouse, table)
 
 
+def refresh_gold_details(warehouse: Warehouse) -> int:
+    """Bring the stored gold order details up to date with the merged silver orders.
+
+    Only orders that the stored changes touch are joined anew; the rows of all others
+    are kept. Refreshing again changes nothing. Returns the rows stored.
+    """
+    s = Silver(warehouse)
+    highest = merge.max_order_id(warehouse.read(schemas.bronze_name("orders")))  # one row
+    added = s.orders.crossJoin(F.broadcast(highest)).where("max_order_id is null or order_id > max_order_id")
+    changed = warehouse.read(LATEST_ORDER_CHANGES).where("order_id is not null")
+    touched = materialize(changed.select("order_id").union(added.select("order_id")).distinct())
+    renewed = joins.order_snowflake(
+        s.customers,
+        s.orders.join(touched, "order_id", "left_semi"),
+        s.order_items.join(touched, "order_id", "left_semi"),
+        s.products,
+        s.categories,
+    )
+    details = warehouse.read(GOLD_CUSTOMER_ORDERS_DETAILS)
+    kept = details.join(touched, "order_id", "left_anti").select(*details.columns)
+    return warehouse.write(kept.unionByName(renewed), GOLD_CUSTOMER_ORDERS_DETAILS)
+
+
+def extend_order_history(warehouse: Warehouse, changes: DataFrame, afresh: bool = False) -> int:
+    """Add a change feed to the stored order history; ``afresh`` forgets earlier feeds.
+
+    All changes seen are stored once each, so a repeated feed adds no version.
+    """
+    if not afresh and warehouse.exists(SEEN_ORDER_CHANGES):
+        changes = warehouse.read(SEEN_ORDER_CHANGES).unionByName(changes)
+    warehouse.write(merge.distinct_changes(changes), SEEN_ORDER_CHANGES)
+    landed = warehouse.read(schemas.bronze_name("orders"))
+    return warehouse.write(merge.order_history(landed, warehouse.read(SEEN_ORDER_CHANGES)), ORDER_HISTORY)
+
+
+def split_by_quality(warehouse: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:
+    """Store each raw table's accepted and quarantined rows; rows per table and reasons.
+
+    ``accepted_<entity>`` has the table's columns, ``quarantined_<entity>`` also the
+    ``reasons``. Every row is in one of the two.
+    """
+    parts = {}
+    for entity, rows in quality.rows_with_reasons(tables).items():
+        parts[f"accepted_{entity}"] = rows.where("reasons = ''").drop("reasons")
+        parts[f"quarantined_{entity}"] = rows.where("reasons <> ''")
+    warehouse.write_all(parts)
+    found = []
+    for entity in tables:
+        name = F.lit(schemas.RAW_TABLES[entity][0]).alias("table_name")
+        found.append(warehouse.read(f"accepted_{entity}").select(name, F.lit("").alias("reasons")))
+        found.append(warehouse.read(f"quarantined_{entity}").select(name, "reasons"))
+    return reduce(DataFrame.unionByName, found).groupBy("table_name", "reasons").agg(F.count(F.lit(1)).alias("row_count"))
+
+
 QUALITY_FINDINGS = "quality_findings"
 
 

@@ -381,6 +381,11 @@ def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def quality_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = {entity: _raw(spark, source_dir, entity) for entity in schemas.ENTITY_ORDER}
+    return layers.split_by_quality(default_warehouse(spark, source_dir, "quality_quarantine"), tables)
+
+
 # --- incremental load -----------------------------------------------------------
 
 
@@ -422,6 +427,27 @@ def incremental_order_merge(spark: SparkSession, source_dir: str, run: str = "in
     return warehouse.read(schemas.silver_name("orders"))
 
 
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store every version of each order, from the raw orders and the change feed."""
+    warehouse = default_warehouse(spark, source_dir, "order_history")
+    layers.land_bronze(spark, source_dir, warehouse, entities=["orders"])
+    layers.extend_order_history(warehouse, raw.read_order_changes(spark, source_dir), afresh=True)
+    return warehouse.read(layers.ORDER_HISTORY)
+
+
+def gold_details_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the gold order details, merge the change feed, then renew the orders it touched."""
+    warehouse = default_warehouse(spark, source_dir, "gold_details_refresh")
+    entities = ["customers", "categories", "products", "orders", "order_items"]
+    layers.land_bronze(spark, source_dir, warehouse, entities=entities)
+    layers.build_silver(warehouse, entities=entities)
+    details = layers.gold_frames(warehouse)[layers.GOLD_CUSTOMER_ORDERS_DETAILS]
+    warehouse.write(details, layers.GOLD_CUSTOMER_ORDERS_DETAILS)
+    layers.merge_order_changes(warehouse, raw.read_order_changes(spark, source_dir), afresh=True)
+    layers.refresh_gold_details(warehouse)
+    return warehouse.read(layers.GOLD_CUSTOMER_ORDERS_DETAILS)
+
+
 def orders_from_id(spark: SparkSession, source_dir: str, min_id: int | None = None) -> DataFrame:
     """Merged silver orders whose id is at least ``min_id``: the rows a merge added.
 
