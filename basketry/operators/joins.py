@@ -10,9 +10,9 @@ Plan shape, for scale:
   (products with categories or sellers), so the order lines are joined once.
   Dimension columns are projected to what the output needs first.
 * A dimension (products with their category or seller, customers) is
-  broadcast only after counting that it has at most
-  ``basketry.broadcast.maxRows`` rows (default 1,000,000); the count is a
-  scan of the dimension's join key, one partial count per partition.
+  broadcast only after measuring that it has at most
+  ``basketry.broadcast.maxRows`` rows (default 1,000,000) and 256 MB of text,
+  by one partial sum per partition.
 * Beyond that the join is a sort-merge join, except for hot keys: the fact's
   most frequent keys (the best-selling product) are found by one map-side
   folded count and joined against a broadcast of only their dimension rows.
@@ -29,11 +29,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketry.functions import columns as C
 
 BROADCAST_ROWS_CONF = "basketry.broadcast.maxRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_TEXT = 256 << 20
 HOT_KEY_ROWS_CONF = "basketry.join.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 5_000_000
 
@@ -63,14 +65,16 @@ def hot_keys(fact: DataFrame, key: str, min_rows: int) -> list:
     return [row[0] for row in found]
 
 
-def has_at_most(df: DataFrame, rows: int) -> bool:
-    """Whether ``df`` has at most ``rows`` rows.
+def fits_broadcast(df: DataFrame, rows: int) -> bool:
+    """Whether ``df`` has at most ``rows`` rows and ``MAX_BROADCAST_TEXT`` bytes of text.
 
-    A plain count: each partition sends one partial count, so checking even
-    a large dimension moves no rows. (``limit(n).count()`` would funnel up to
-    n rows from every partition into one task.)
+    Each partition sends one partial count and sum, so checking even a large
+    dimension moves no rows. Columns other than text have a fixed width.
     """
-    return df.count() <= rows
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    size = F.coalesce(F.sum(sum(texts, F.lit(0)).cast("bigint")), F.lit(0))
+    found = df.agg(F.count(F.lit(1)).alias("rows"), size.alias("text")).first()
+    return found["rows"] <= rows and found["text"] <= MAX_BROADCAST_TEXT
 
 
 def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -81,16 +85,16 @@ def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "
     least ``basketry.join.hotKeyRows`` rows) meet a
     broadcast of just those keys' dimension rows, so a key holding a third of
     the fact never lands in one task; all other rows take a sort-merge join.
-    A dimension holds one row (or a few versions) per key, so the hot keys'
-    rows are at most a few thousand. The fact table is never the broadcast
-    side, and no row is dropped.
+    The hot keys' dimension rows are measured first: when an id repeats on very
+    many of them, the whole join is a sort-merge join, whose skewed partitions AQE
+    splits. The fact table is never the broadcast side, and no row is dropped.
     """
-    if has_at_most(dimension, broadcast_row_limit(dimension)):
+    if fits_broadcast(dimension, broadcast_row_limit(dimension)):
         return fact.join(F.broadcast(dimension), key, how)
     hot = hot_keys(fact, key, hot_key_rows(fact))
-    if not hot:
-        return fact.hint("merge").join(dimension, key, how)
     is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    if not hot or not fits_broadcast(dimension.where(is_hot), DEFAULT_BROADCAST_ROWS):
+        return fact.hint("merge").join(dimension, key, how)
     hot_part = fact.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)
     rest = fact.where(~is_hot).hint("merge").join(dimension.where(~is_hot), key, how)
     return hot_part.unionByName(rest)

@@ -366,7 +366,7 @@ def approx_distinct_buyers_by_month(orders: DataFrame, relative_error: float = 0
 
 
 def approx_order_value_quantiles(
-    orders: DataFrame, items: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 10000
+    orders: DataFrame, items: DataFrame, quantiles: Sequence[float] = (0.5, 0.9, 0.99), accuracy: int = 500
 ) -> DataFrame:
     """Per order year: number of order revenues and their approximate quantiles.
 

@@ -73,7 +73,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     Falls back to the folder given to ``SparkContext.setCheckpointDir`` (whose
     last path element is a per-application id, dropped here so that stream
     checkpoints stay stable across restarts). When neither is set, uses
-    ``<warehouse>/_checkpoints`` and sets it as the session's checkpoint folder.
+    ``<warehouse>/_checkpoints`` and sets it as the session's checkpoint folder,
+    unless that is a machine-local folder on a cluster, which raises an error.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -83,6 +84,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return _strip_slash(current).rsplit("/", 1)[0]
     # unset: keep checkpoints beside the stored tables, which are shared too
     fallback = f"{warehouse_root(spark)}/_checkpoints"
+    if fallback.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{fallback} is local to one machine: set {CHECKPOINT_CONF} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(fallback)
     return fallback
 
