@@ -78,16 +78,13 @@ def main(argv: list[str] | None = None) -> None:
         print(f"silver_orders now holds {rows} rows")
     elif args.command == "stream":
         warehouse = Warehouse(spark, args.warehouse, database=args.database)
-        query = order_changes.start_order_changes_merge(
-            spark,
-            args.changes,
-            warehouse,
-            checkpoint_name=args.checkpoint_name,
-            available_now=not args.continuous,
-            processing_time=args.continuous,
-            state_store=args.state_store,
-        )
-        query.awaitTermination()
+        options = {"checkpoint_name": args.checkpoint_name, "state_store": args.state_store}
+        if args.continuous:
+            order_changes.start_order_changes_merge(
+                spark, args.changes, warehouse, available_now=False, processing_time=args.continuous, **options
+            ).awaitTermination()
+        else:
+            order_changes.run_until_drained(spark, args.changes, warehouse, **options)
     elif args.command == "explain":
         _reports()[args.name](spark, args.source).explain(mode="formatted")
     else:

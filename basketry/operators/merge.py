@@ -63,7 +63,7 @@ def assign_ids(
 
 def keyless_changes(changes: DataFrame) -> DataFrame:
     """New orders from the feed: changes without an order_id, replays once."""
-    return distinct_changes(changes).where(F.col("order_id").isNull())
+    return distinct_changes(changes.where(F.col("order_id").isNull()))
 
 
 def assign_order_ids(changes: DataFrame, orders: DataFrame) -> DataFrame:
@@ -118,9 +118,10 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("order_i
 
     Matched target rows take every source value, NULLs included; a repeated
     target row gives repeated updated rows. Unmatched source rows are inserted
-    once; other target rows stay. NULL keys never match. Two joins: target
-    left-outer source (Spark can split a skewed target key under AQE) and
-    source anti-join the target's distinct keys.
+    once; other target rows stay. NULL keys never match. Target rows are joined
+    left-outer to the source (Spark can split a skewed target key under AQE). To
+    find the source rows to insert, only target keys that the source touches are
+    deduplicated.
     """
     keys = list(keys)
     value_cols = [c for c in target.columns if c not in keys]
@@ -134,23 +135,19 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str] = ("order_i
             for c in value_cols
         ],
     )
-    target_keys = target.select(*keys).distinct()
-    inserted = source.join(target_keys, keys, "left_anti").select(*keys, *value_cols)
+    touched = target.select(*keys).join(source.select(*keys), keys, "left_semi").distinct()
+    inserted = source.join(touched, keys, "left_anti").select(*keys, *value_cols)
     return updated.unionByName(inserted).select(*target.columns)
 
 
-def check_one_change_per_key(source: DataFrame, keys: Sequence[str] = ("order_id",)) -> None:
-    """Raise if several source rows share a key, as SQL MERGE does."""
-    if repeated := source.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect():
-        raise ValueError(f"several source rows match one target key: {repeated[0].asDict()}")
-
-
 def keyed_changes(changes: DataFrame, orders: DataFrame, assigned: DataFrame | None = None) -> DataFrame:
-    """The feed with every change keyed: keyless ones take their assigned id."""
-    deduped = distinct_changes(changes)
+    """The feed with every change keyed: keyless ones take their assigned id, once.
+
+    Replays of changes that came with an order_id stay repeated.
+    """
     if assigned is None:
-        assigned = assign_ids(deduped.where(F.col("order_id").isNull()), orders)
-    return deduped.where(F.col("order_id").isNotNull()).select(*CHANGE_COLUMNS).unionByName(
+        assigned = assign_ids(keyless_changes(changes), orders)
+    return changes.where(F.col("order_id").isNotNull()).select(*CHANGE_COLUMNS).unionByName(
         assigned.select(*CHANGE_COLUMNS)
     )
 
@@ -174,7 +171,7 @@ def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
     landed = orders.select(*ORDER_COLUMNS).distinct().withColumns(
         {"change_id": F.lit(None).cast("bigint"), "valid_from": F.lit(None).cast("timestamp_ntz")}
     )
-    versions = landed.unionByName(keyed_changes(changes, orders).withColumnRenamed("changed_at", "valid_from"))
+    versions = landed.unionByName(distinct_changes(keyed_changes(changes, orders)).withColumnRenamed("changed_at", "valid_from"))
     in_time = Window.partitionBy("order_id").orderBy("valid_from", "change_id")  # NULLs come first
     return versions.select(
         "order_id",
@@ -190,16 +187,14 @@ def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 def merge_upsert(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert the feed's keyed changes (latest per order_id) into the order rows."""
-    keyed = distinct_changes(changes).where(F.col("order_id").isNotNull())
-    source = latest_per_key(keyed).select(*ORDER_COLUMNS)
+    source = latest_per_key(changes).select(*ORDER_COLUMNS)
     return upsert(orders.select(*ORDER_COLUMNS), source)
 
 
 def merge_audit(orders: DataFrame, changes: DataFrame, assigned: DataFrame | None = None) -> DataFrame:
     """One row: rows before, updated, inserted and after, and the new id range."""
-    deduped = distinct_changes(changes)
     if assigned is None:
-        assigned = assign_ids(deduped.where(F.col("order_id").isNull()), orders)
+        assigned = assign_ids(keyless_changes(changes), orders)
     surviving = latest_per_key(keyed_changes(changes, orders, assigned)).select("order_id")
     target_counts = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(
         F.count(F.lit(1)).alias("_rows")

@@ -10,12 +10,13 @@ Plan:
   earlier micro-batch or before a restart, and a replayed change (same
   change_id) leaves the state unchanged.
 * In ``update`` mode each micro-batch emits the current latest change of
-  every order it touched. ``foreachBatch`` stores that batch in the
-  warehouse and applies it with the batch merge
-  (:func:`basketry.plans.layers.merge_order_changes`), which adds it to the
-  stored latest changes and derives the orders from the landed ones, so the
-  table does not depend on how the feed was cut into batches. Re-running an epoch after a failure applies the
-  same latest changes again, which changes nothing.
+  every order it touched. ``foreachBatch`` folds them into the warehouse's
+  stored latest changes, a small table. The orders are derived from the landed
+  ones and those changes, so they do not depend on how the feed was cut into
+  batches. Re-running an epoch after a failure folds in the same changes again,
+  which changes nothing.
+* A continuous stream rewrites the orders after every micro-batch; a drain
+  (:func:`run_until_drained`) rewrites them once, at its end.
 
 State holds one row per changed order. For large feeds start the stream with
 ``state_store="rocksdb"`` so state lives in RocksDB on local disk (and in the
@@ -34,7 +35,6 @@ from basketry.plans import layers
 from basketry.session import checkpoint_root
 from basketry.sources.warehouse import Warehouse
 
-BATCH_TABLE = "order_changes_batch"
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORES = {
     "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -61,14 +61,13 @@ def read_change_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return reader.parquet(change_files(path))
 
 
-def _apply_batch(warehouse: Warehouse, table: str):
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        # store the micro-batch first: the merge reads it several times, and a
-        # stored copy is not recomputed through the stateful plan
-        warehouse.write(batch, BATCH_TABLE)
-        layers.merge_order_changes(warehouse, warehouse.read(BATCH_TABLE), table)
+def _take_batch(warehouse: Warehouse, table: str, rewrite_orders: bool):
+    def take(batch: DataFrame, epoch_id: int) -> None:
+        layers.store_changes(warehouse, batch)
+        if rewrite_orders:
+            layers.apply_stored_changes(warehouse, table)
 
-    return apply
+    return take
 
 
 def start_order_changes_merge(
@@ -81,13 +80,15 @@ def start_order_changes_merge(
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
     state_store: str | None = None,
+    rewrite_orders: bool = True,
 ) -> StreamingQuery:
     """Start the stream; its checkpoint is ``<spark.checkpoint.dir>/streams/<checkpoint_name>``.
 
     ``available_now`` drains what is there and stops; otherwise the query
     runs continuously with ``processing_time`` triggers. ``state_store``
     ("rocksdb") picks the state store for a new checkpoint; the session's
-    own setting is restored once the query has started.
+    own setting is restored once the query has started. Without ``rewrite_orders``
+    the changes are only stored, for ``layers.apply_stored_changes`` to apply.
     """
     table = table or schemas.silver_name("orders")
     location = f"{checkpoint_root(spark)}/streams/{checkpoint_name}"
@@ -95,7 +96,7 @@ def start_order_changes_merge(
         latest_changes(read_change_stream(spark, changes_path, max_files_per_trigger))
         .writeStream.outputMode("update")
         .option("checkpointLocation", location)
-        .foreachBatch(_apply_batch(warehouse, table))
+        .foreachBatch(_take_batch(warehouse, table, rewrite_orders))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -115,8 +116,28 @@ def start_order_changes_merge(
 
 
 def run_until_drained(
-    spark: SparkSession, changes_path: str, warehouse: Warehouse, checkpoint_name: str = "order_changes", table: str | None = None
+    spark: SparkSession,
+    changes_path: str,
+    warehouse: Warehouse,
+    checkpoint_name: str = "order_changes",
+    table: str | None = None,
+    max_files_per_trigger: int | None = None,
+    state_store: str | None = None,
 ) -> None:
-    """Process every change file present now, then stop; raises if the stream fails."""
-    query = start_order_changes_merge(spark, changes_path, warehouse, checkpoint_name, table, available_now=True)
+    """Process every change file present now, then rewrite the orders once; raises if the stream fails.
+
+    The orders are also rewritten when no file is new, since an earlier call may
+    have stopped after its last file.
+    """
+    query = start_order_changes_merge(
+        spark,
+        changes_path,
+        warehouse,
+        checkpoint_name,
+        max_files_per_trigger=max_files_per_trigger,
+        state_store=state_store,
+        rewrite_orders=False,
+    )
     query.awaitTermination()
+    if warehouse.exists(layers.LATEST_ORDER_CHANGES):
+        layers.apply_stored_changes(warehouse, table)

@@ -33,12 +33,6 @@ def test_upsert_updates_inserts_and_overwrites_with_null(spark):
     assert _sorted(merge.upsert(merged, source)) == _sorted(merged)
 
 
-def test_several_source_rows_for_one_key_are_refused(spark):
-    source = spark.createDataFrame([(2, "B"), (2, "C")], "order_id bigint, order_status string")
-    with pytest.raises(ValueError):
-        merge.check_one_change_per_key(source)
-
-
 def test_latest_change_breaks_time_ties_by_change_id(spark):
     t = dt.datetime(2026, 1, 1)
     changes = spark.createDataFrame(

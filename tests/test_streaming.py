@@ -36,6 +36,18 @@ def test_stream_in_two_batches_equals_the_batch_merge(spark, tmp_path, warehouse
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == expected
 
 
+def test_a_drain_rewrites_the_orders_once(spark, tmp_path, warehouse, monkeypatch):
+    expected = _setup(spark, tmp_path, warehouse)
+    feed = tmp_path / "feed"
+    for change in made_up.ORDER_CHANGES[::3], made_up.ORDER_CHANGES[1::3], made_up.ORDER_CHANGES[2::3]:
+        _write_feed(spark, feed, change)
+    written, write = [], type(warehouse).write
+    monkeypatch.setattr(type(warehouse), "write", lambda self, df, name, *more: written.append(name) or write(self, df, name, *more))
+    stream.run_until_drained(spark, str(feed), warehouse, checkpoint_name=f"once_{tmp_path.name}", max_files_per_trigger=1)
+    assert written == ["latest_order_changes"] * 3 + ["silver_orders"]
+    assert oracle.normalize(warehouse.read("silver_orders").collect()) == expected
+
+
 def test_restart_resumes_without_repeating_changes(spark, tmp_path, warehouse):
     expected = _setup(spark, tmp_path, warehouse)
     feed = tmp_path / "feed"
