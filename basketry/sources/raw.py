@@ -60,12 +60,15 @@ def read_parquet(spark: SparkSession, path: str, declared: T.StructType, what: s
 def read_csv(spark: SparkSession, path: str, declared: T.StructType, infer_schema: bool = False) -> DataFrame:
     """Read a CSV export with a header line.
 
+    Quoted values may hold commas, line breaks and doubled quotes. An empty value or
+    ``\\N`` is NULL, a quoted empty one is empty text. As a line break may stand inside
+    a value, a file is never split: large exports should come as many files.
     With the declared schema the header names are checked and a value that
     does not parse as its declared type fails the job. ``infer_schema=True``
     reproduces an exploratory read: one extra pass, types taken from the data,
     then the same check against the declared schema.
     """
-    reader = spark.read.option("header", True).option("mode", "FAILFAST")
+    reader = spark.read.options(header=True, mode="FAILFAST", multiLine=True, escape='"', nullValue="\\N")
     if infer_schema:
         df = reader.option("inferSchema", True).csv(path)
         check_schema(df.schema, declared, path)

@@ -1,12 +1,13 @@
 """Report semantics on made-up rows, checked against values worked out by hand."""
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 import pytest
 
 import made_up
-from basketry.operators import revenue
+from basketry.operators import quality, revenue
 from basketry.plans import queries as Q
 
 
@@ -120,3 +121,153 @@ def test_sorted_reports_are_sorted(spark, src):
 
 def test_orders_on_date(spark, src):
     assert [r.order_id for r in Q.orders_on_date(spark, src, dt.date(2026, 3, 1)).collect()] == [12, 12]
+
+
+def _bag(df, *cols):
+    return Counter(_rows(df.select(*cols) if cols else df))
+
+
+def test_sellers_by_revenue(spark, src):
+    # product 102 has no seller, 107 an unknown one; orders are not consulted
+    assert _rows(Q.revenue_by_seller(spark, src)) == [
+        (5, "S5", D("2500000000.00")),
+        (1, "S1", D("31.00")),
+        (2, "S2", D("10.00")),
+        (3, "S3", D("4.00")),
+        (6, "S6", D("0.00")),
+        (7, "S7", D("-3.00")),
+    ]
+
+
+def test_successful_payments_by_method(spark, src):
+    assert _rows(Q.payments_by_method(spark, src)) == [
+        ("UPI", D("30.00")),
+        ("Cash", D("5.00")),
+        ("Card ", D("-0.50")),
+        (None, None),
+    ]
+    assert _rows(Q.payments_by_method(spark, src, "Refunded")) == [("upi", D("10.00"))]
+
+
+def test_category_revenue_by_month(spark, src):
+    assert _bag(Q.category_month_revenue(spark, src)) == Counter(
+        [
+            ("Toys", 2025, 12, D("30.00")),
+            ("Toys", 2026, 1, D("2500000010.00")),  # two category ids
+            ("Toys", None, None, None),
+            ("Tools", 2026, 3, D("6.00")),  # the order stands twice
+            ("toys", 2026, 4, D("0.00")),
+            ("toys", 2026, 5, D("4.00")),
+            ("Toys ", 2026, 2, None),
+        ]
+    )
+
+
+def test_status_counts_are_exact(spark, src):
+    assert _rows(Q.order_status_summary(spark, src)) == [(3, 1, 2, 1, 1)]
+
+
+def test_units_sold(spark, src):
+    found = _rows(Q.units_by_product(spark, src))
+    assert [units for *_, units in found] == [50000, 4, 3, 2, 2, 1, 0, -1]
+    assert {(product, name, units) for product, name, units in found} == {
+        (100, "Widget", 4),
+        (101, "Widget", 2),
+        (102, "Gadget", 3),
+        (103, "Unsold", 1),
+        (104, None, 50000),
+        (105, "Orphan cat", 0),
+        (106, "No cat", -1),
+        (107, "Spare", 2),
+    }
+
+
+def test_nulls_of_every_column(spark, src):
+    found = {(table.removeprefix("silver_"), column): n for table, column, n in _rows(Q.null_audit(spark, src))}
+    assert len(found) == 40
+    assert {key: n for key, n in found.items() if n} == {
+        ("customers", "email"): 1,
+        ("customers", "email_domain"): 2,
+        ("customers", "city"): 2,
+        ("customers", "state"): 1,
+        ("customers", "registration_date"): 3,
+        ("customers", "registration_year"): 3,
+        ("products", "product_name"): 1,
+        ("products", "category_id"): 1,
+        ("products", "seller_id"): 1,
+        ("products", "price"): 1,
+        ("products", "stock_quantity"): 1,
+        ("sellers", "seller_name"): 1,
+        ("sellers", "city"): 2,
+        ("sellers", "rating"): 1,  # NaN is no NULL
+        ("sellers", "joining_date"): 2,
+        ("orders", "customer_id"): 1,
+        ("orders", "order_date"): 1,
+        ("orders", "order_year"): 1,
+        ("orders", "order_month"): 1,
+        ("orders", "order_status"): 1,
+        ("order_items", "product_id"): 1,
+        ("order_items", "quantity"): 1,
+        ("order_items", "price_at_purchase"): 1,
+        ("order_items", "line_total"): 2,
+        ("payments", "payment_method"): 1,
+        ("payments", "amount"): 1,
+        ("payments", "payment_status"): 1,
+        ("payments", "payment_date"): 1,
+    }
+
+
+def test_repeated_keys_and_lines(spark, src):
+    assert _bag(Q.duplicate_keys(spark, src)) == Counter([("customers", 2, 2), ("customers", 4, 2), ("shop_orders", 12, 2)])
+    assert _rows(Q.duplicate_order_lines(spark, src)) == [(10, 101, 2)]
+
+
+def test_invalid_rows(spark, src):
+    assert _bag(Q.invalid_order_items(spark, src)) == Counter(
+        [(15, 105, 0, D("3.00"), D("0.00")), (16, 106, -1, D("3.00"), D("-3.00")), (18, 103, 0, D("4.00"), D("0.00"))]
+    )
+    assert _bag(Q.invalid_products(spark, src), "product_id") == Counter([(102,), (104,)])
+    assert _bag(Q.negative_payments(spark, src), "payment_id", "amount") == Counter([(4, D("-0.50"))])
+
+
+def test_lines_lost_in_the_product_join(spark, src):
+    assert _rows(Q.join_reconciliation(spark, src)) == [(15, 13, 2)]
+
+
+def test_lines_with_their_customer(spark, src):
+    found = _bag(Q.lines_with_customer(spark, src), "order_id", "name", "city", "state", "category_name", "line_total")
+    assert found == Counter(
+        {
+            (10, "Ann", "Pune", "Delhi", "Toys", D("20.00")): 1,
+            (10, "Ann", "Pune", "Delhi", "Toys", D("5.00")): 2,
+            (11, "Ann", "Pune", "Delhi", "Toys", D("10.00")): 1,
+            (12, "Bob", "Delhi", "Delhi", "Tools", D("3.00")): 4,  # order and customer stand twice
+            (15, "Dev", "Agra", "delhi", "Toys", D("2500000000.00")): 1,
+            (15, "Dev", None, "Delhi ", "Toys", D("2500000000.00")): 1,
+            (17, "Eve", None, None, "Toys ", None): 1,
+            (18, "Fay", "Mumbai", "Maharashtra", "toys", D("0.00")): 1,
+            (19, "Fay", "Mumbai", "Maharashtra", "toys", D("4.00")): 1,
+        }
+    )
+
+
+def test_lines_with_their_seller(spark, src):
+    assert _bag(Q.lines_with_seller(spark, src), "order_id", "product_id", "seller_name", "line_total") == Counter(
+        {
+            (10, 100, "S1", D("20.00")): 1,
+            (11, 100, "S1", D("10.00")): 1,
+            (14, 100, "S1", None): 1,
+            (99, 100, "S1", D("1.00")): 1,
+            (10, 101, "S2", D("5.00")): 2,
+            (18, 103, "S3", D("0.00")): 1,
+            (19, 103, "S3", D("4.00")): 1,
+            (15, 104, "S5", D("2500000000.00")): 1,
+            (15, 105, "S6", D("0.00")): 1,
+            (16, 106, "S7", D("-3.00")): 1,
+        }
+    )
+
+
+def test_column_profile(spark):
+    table = spark.createDataFrame([(1, float("nan"), "a"), (1, float("nan"), "A"), (None, 1.0, "a "), (2, None, "a")], "x bigint, y double, z string")
+    assert _rows(quality.column_profile({"t": table})) == [("t", "x", "bigint", 4, 1, 2), ("t", "y", "double", 4, 1, 2), ("t", "z", "string", 4, 0, 3)]

@@ -42,6 +42,15 @@ def test_csv_export_reads_with_declared_types(spark, tmp_path):
     ]
 
 
+def test_csv_text_survives(spark, tmp_path):
+    # awkward names, made up for this test
+    names = ["a, b", 'say "hi"', "two\nlines", "dos\r\nlines", "back\rto start", "  spaces ", "", None, "Łódź", "\\", 'back\\"slash', "#1", "'", "NaN", '"']
+    table = spark.createDataFrame(list(enumerate(names)), schemas.CATEGORIES)
+    table.write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "categories.csv"))
+    found = raw.read_raw_table(spark, str(tmp_path), "categories", fmt="csv").collect()
+    assert dict(map(tuple, found)) == dict(enumerate(names))
+
+
 def test_csv_with_wrong_header_fails(spark, tmp_path):
     (tmp_path / "categories.csv").write_text("id,name\n1,Toys\n")
     with pytest.raises(Exception):
