@@ -2,7 +2,8 @@
 
 Paragraph marks are unreliable in collected text, and a quoted passage often stands
 in the middle of a new paragraph. So paragraphs are cut where the words say so: at
-word pairs whose hash is the smallest within ``CUT_REACH`` words on either side. A
+word pairs whose hash is the smallest within ``CUT_REACH`` words on either side, and
+where a run of the same one or two words begins or ends. A
 passage of over 50 words is cut alike wherever it stands, and its inner paragraphs
 can be compared as wholes.
 
@@ -56,6 +57,12 @@ class Paragraphs:
             inside = text[k:] == text[:-k]
             cut[k:] &= ~inside | (pairs[k:] < pairs[:-k])
             cut[:-k] &= ~inside | (pairs[:-k] <= pairs[k:])
+        # one or two words repeated on and on have no smallest pair: cut at both ends of such a run
+        again = np.zeros(len(words) + 1, bool)
+        again[2:-1] = (text[2:] == text[:-2]) & (pairs[2:] == pairs[:-2]) & (pairs[2:] < _NONE)
+        ends_of_runs = np.flatnonzero(again[1:] != again[:-1]).reshape(-1, 2) + 1
+        ends_of_runs = ends_of_runs[ends_of_runs[:, 1] - ends_of_runs[:, 0] >= CUT_REACH].ravel()
+        cut[ends_of_runs[ends_of_runs < len(words)]] = True
         cut[firsts[:-1][firsts[:-1] < firsts[1:]]] = True
         first_word = np.flatnonzero(cut)
         n_words = np.diff(np.append(first_word, len(words)))
