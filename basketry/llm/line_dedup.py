@@ -1,11 +1,10 @@
-"""Remove runs of lines that already stand earlier in the corpus.
+"""Remove lines that already stand earlier in the corpus, in runs or as long lines.
 
 Every text is a sequence of line hashes. Each group of ``group_lines`` consecutive
-lines has a hash, and of every ``window`` consecutive group hashes the smallest is
-a fingerprint (winnowing), so two texts that share ``group_lines + window - 1``
-lines in a row are certain to share a fingerprint. Each fingerprint's first place
-in the corpus is its original; at every later place the match is extended line by
-line both ways, and the matching lines are deleted. Some copy of every line stays.
+lines is compared with all others, so every repeated run of that many lines is found
+whole. A long line is compared by itself as well, and so is a text too short for a
+group. The first place of each in the corpus is its original; at every later place
+its lines are deleted. Some copy of every line stays.
 
 Everything is built from Spark's own functions.
 """
@@ -16,92 +15,60 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 GROUP_LINES = 2
-WINDOW = 2
+#: A line is long with so many words, or so many characters where words are not spaced.
+LONG_WORDS = 20
+LONG_CHARS = 100
 
 _BLANK = r"^[ \t\x0B\f\r]*$"
+_LONG = rf"^[ \t\x0B\f\r]*+(?:[^ \t\x0B\f\r]++[ \t\x0B\f\r]++){{{LONG_WORDS - 1}}}[^ \t\x0B\f\r]"
 
 
-def _line_hashes(text: Column) -> Column:
-    return F.transform(F.split(text, "\n"), lambda line: F.when(~line.rlike(_BLANK), F.xxhash64(line)))
+def _lines(text: Column) -> Column:
+    """Hash, number and length class of each line that is not blank."""
 
+    def line(x: Column, i: Column) -> Column:
+        long = (F.char_length(x) >= LONG_CHARS) | x.rlike(_LONG)
+        return F.when(~x.rlike(_BLANK), F.struct(F.xxhash64(x).alias("hash"), i.alias("number"), long.alias("long")))
 
-def repeated_lines(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_lines: int = GROUP_LINES, window: int = WINDOW
-) -> DataFrame:
+    return F.filter(F.transform(F.split(text, "\n"), line), lambda x: x.isNotNull())
+
+
+def repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_lines: int = GROUP_LINES) -> DataFrame:
     """Lines to delete: ``id``, ``text_key`` and ``repeated``, the line numbers from 0 in order.
 
     Only texts with such lines have a row. Texts come in order of id and text hash.
     Blank lines are passed over: they neither match nor break a run.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    hashed = documents.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), _line_hashes(text).alias("all"))
-    lines = hashed.select(
-        "id",
-        "text_key",
-        F.filter("all", lambda h: h.isNotNull()).alias("lines"),
-        F.filter(F.transform("all", lambda h, i: F.when(h.isNotNull(), i)), lambda i: i.isNotNull()).alias("numbers"),
-    ).where(F.size("lines") >= group_lines)
-    groups = lines.withColumn(
-        "groups",
-        F.transform(
-            F.sequence(F.lit(0), F.size("lines") - group_lines),
-            lambda i: F.xxhash64(*(F.get("lines", i + k) for k in range(group_lines))),
-        ),
+    lines = documents.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_key"), _lines(text).alias("lines")).where(F.size("lines") > 0)
+    # a text with fewer lines is one group
+    runs = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size("lines") - group_lines, F.lit(0))), lambda i: F.slice("lines", i + 1, group_lines)
     )
-    # the last smallest hash of each window; a text with fewer groups is one window
-    chosen = F.array_distinct(
+    # where all lines are long, each is found by itself
+    runs = F.filter(runs, lambda run: F.exists(run, lambda x: ~x["long"]))
+    groups = F.concat(
         F.transform(
-            F.sequence(F.lit(0), F.greatest(F.size("groups") - window, F.lit(0))),
-            lambda i: F.array_min(
-                F.transform(
-                    F.slice("groups", i + 1, window),
-                    lambda h, k: F.struct(h.alias("hash"), (-(i + k)).alias("back")),
-                )
-            ),
-        )
-    )
-    reach = group_lines + window
-    fingerprints = groups.select("id", "text_key", "lines", "numbers", F.explode(chosen).alias("f")).select(
-        "id",
-        "text_key",
-        F.col("f.hash").alias("hash"),
-        (-F.col("f.back")).alias("at"),
-        # neighbouring lines, nearest first, so that a match can be extended without the text
-        F.expr(f"reverse(slice(lines, greatest(1, 1 - f.back - {reach}), least({reach}, -f.back)))").alias("before"),
-        F.expr(f"slice(lines, 1 - f.back + {group_lines}, {reach})").alias("after"),
-        F.expr(f"slice(numbers, greatest(1, 1 - f.back - {reach}), {group_lines} + {reach} + least({reach}, -f.back))").alias("numbers"),
-    )
-    place = F.struct("id", "text_key", "at", "before", "after")
-    first = fingerprints.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-
-    def matching(side: str) -> Column:
-        """How many neighbouring lines agree before the first that differs."""
-        agree = F.zip_with(side, f"first.{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))
-        stop = F.array_position(agree, F.lit(False))
-        return F.when(stop > 0, stop - 1).otherwise(F.size(agree)).cast("int")
-
-    own = F.struct("id", "text_key", "at")
-    original = F.struct("first.id", "first.text_key", "first.at")
-    later = fingerprints.join(first, "hash").where(~own.eqNullSafe(original))
-    runs = later.select(
-        "id",
-        "text_key",
-        F.slice("numbers", F.size("before") - matching("before") + 1, matching("before") + group_lines + matching("after")).alias("run"),
+            F.filter("lines", lambda x: x["long"]), lambda x: F.struct(x["hash"].alias("hash"), F.array(x["number"]).alias("numbers"))
+        ),
+        F.transform(runs, lambda run: F.struct(F.xxhash64(run["hash"]).alias("hash"), run["number"].alias("numbers"))),
     )
-    return runs.groupBy("id", "text_key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("run")))).alias("repeated"))
+    groups = lines.select("id", "text_key", F.inline(groups))
+    place = F.struct("id", "text_key", F.get("numbers", F.lit(0)).alias("at"))
+    first = groups.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    later = groups.join(first, "hash").where(~place.eqNullSafe(F.col("first")))
+    return later.groupBy("id", "text_key").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("numbers")))).alias("repeated"))
 
 
-def drop_repeated_lines(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_lines: int = GROUP_LINES, window: int = WINDOW
-) -> DataFrame:
-    """The documents without the lines of later repeated runs, with all their columns.
+def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", group_lines: int = GROUP_LINES) -> DataFrame:
+    """The documents without their later repeated lines, with all their columns.
 
     A document whose every word is repeated has an empty text afterwards; no row is
     dropped. Null texts stay null. Rows that repeat both id and text are the same
     document and stay alike. A column ``n_chars``, where there is one, is brought up
     to date.
     """
-    repeated = repeated_lines(documents, id_col, text_col, group_lines, window).select(
+    repeated = repeated_lines(documents, id_col, text_col, group_lines).select(
         F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.col("repeated").alias("_repeated")
     )
     text = F.col(text_col).cast("string")
@@ -115,7 +82,7 @@ def drop_repeated_lines(
 
 
 def line_report(documents: DataFrame) -> DataFrame:
-    """One row per document: its text without repeated runs, and how many lines went."""
+    """One row per document: its text without repeated lines, and how many lines went."""
     kept = drop_repeated_lines(documents.select("doc_id", "text", F.col("text").alias("before")))
     lines = lambda c: F.when(F.length(c) > 0, F.size(F.split(c, "\n"))).otherwise(0).cast("long")
     return kept.select("doc_id", "text", (lines("before") - lines("text")).alias("n_removed_lines"))
