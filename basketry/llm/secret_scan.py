@@ -35,13 +35,13 @@ STRONG = (
 WEAK = (
     (
         "login",
-        r"""(?i)\b(user(?:name)?|login|account|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]+)""",
+        r"""(?i)\b(user(?:name)?|login|account(?:_?name)?|client_?id|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?([A-Za-z0-9@+/_.-]+)""",
         lambda m, v: F.char_length(v) >= 3,
         "identifier",
     ),
     (
         "random",
-        r"(?<![A-Za-z0-9+/_=-])([A-Za-z0-9+/]{32,})(?![A-Za-z0-9+/_-])",
+        r"(?<![A-Za-z0-9+/_-])([A-Za-z0-9+/]{32,})(?![A-Za-z0-9+/_-])",
         lambda m, v: v.rlike("[0-9]") & v.rlike("[a-z]") & v.rlike("[A-Z]"),
         "secret",
     ),
