@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.picking import pick_documents
 from basketry.llm.words import count_words
 from basketry.session import materialize
 
@@ -74,7 +75,7 @@ def mix_sources(
 ) -> DataFrame:
     """How often the mix takes each document: one row per document.
 
-    Returns the id column, ``text_key`` (a hash of the text), ``size`` (words),
+    Returns the id and source columns, ``text_key`` (a hash of the text), ``size`` (words),
     ``source_size``, ``target`` (words, of its source) and ``copies``. A null text
     has no words; a null source is a source of its own, last in order. Sources
     without words have target 0 and no copies. Repeated rows each get a row. The same
@@ -105,6 +106,7 @@ def mix_sources(
     crossed = F.floor((nth + 1) * expected + offset) - F.floor(nth * expected + offset)
     return placed.join(starts, F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("in_part"))).select(
         F.col("id").alias(id_col),
+        F.col("source").alias(source_col),
         F.col("key").alias("text_key"),
         "size",
         "source_size",
@@ -113,17 +115,15 @@ def mix_sources(
     )
 
 
-def mixture(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+def mixture(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
     """The mixed corpus: every document as often as the mix takes it, with all its columns.
 
-    Rows that repeat both id and text are taken equally often, as often as the
-    least taken of them.
+    Rows that repeat id, text and source are taken as often as all of them together.
     """
-    plan = mix_sources(documents, id_col, text_col, **options)
-    plan = plan.groupBy(F.col(id_col).alias("_id"), F.col("text_key").alias("_key")).agg(F.min("copies").cast("int").alias("_copies"))
-    same = documents[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(documents[text_col].cast("string")) == F.col("_key"))
-    mixed = documents.join(plan.where("_copies > 0"), same)
-    return mixed.select(*(documents[c] for c in documents.columns), F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    plan = mix_sources(documents, id_col, text_col, source_col, **options).where("copies > 0")
+    plan = plan.select(id_col, source_col, "text_key", F.col("copies").cast("int").alias("_copies"))
+    mixed = pick_documents(documents, plan, [id_col, source_col], text_col)
+    return mixed.select(*documents.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
 
 
 def mix_report(documents: DataFrame) -> DataFrame:
