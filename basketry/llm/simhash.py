@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from basketry.llm.components import connected_components, merge_labels
+from basketry.llm.picking import pick_documents
 from basketry.llm.words import LOWER, SPACED, find_words, text_slices
 from basketry.session import materialize
 
@@ -202,7 +203,8 @@ def simhash_groups(
 ) -> DataFrame:
     """Fingerprint and near-duplicate group of every document.
 
-    Returns the id column, ``fingerprint`` (BIGINT) and ``component_id``, the
+    Returns the id column, ``text_key`` (a hash of the text), ``fingerprint`` (BIGINT),
+    ``component`` (a fingerprint that names the group) and ``component_id``, the
     smallest id that links of at most ``max_bits`` differing bits reach. A null
     text counts as empty; texts without words have fingerprint zero and are linked
     like any others. Repeated rows each get a row. Null ids never name a group, so
@@ -211,30 +213,33 @@ def simhash_groups(
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), fingerprints(batch.column(1), shingle_words).view(np.int64)], ["id", "fingerprint"])
+            prints = fingerprints(batch.column(2), shingle_words).view(np.int64)
+            yield pa.record_batch([batch.column(0), batch.column(1), prints], ["id", "text_key", "fingerprint"])
 
     id_type = documents.schema[id_col].dataType.simpleString()
-    keyed = documents.select(id_col, F.col(text_col).cast("string"))
-    prints = materialize(keyed.mapInArrow(hashed, f"id {id_type}, fingerprint bigint"))
+    text = F.col(text_col).cast("string")
+    keyed = documents.select(F.col(id_col), F.xxhash64(text), text)
+    prints = materialize(keyed.mapInArrow(hashed, f"id {id_type}, text_key bigint, fingerprint bigint"))
     groups = prints.groupBy("fingerprint").agg(F.min("id").alias("first_id"))
     linked = connected_components(link_fingerprints(groups.select("fingerprint"), max_bits))
     linked = groups.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint")
     )
     names = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    names = linked.join(names, "component").select("fingerprint", "component_id")
-    return prints.join(names, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
+    names = linked.join(names, "component").select("fingerprint", "component", "component_id")
+    return prints.join(names, "fingerprint").select(F.col("id").alias(id_col), "text_key", "fingerprint", "component", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest id.
 
-    Columns stay as they are. Rows that share an id are one document and stay or go
-    together; documents without an id stay.
+    Columns stay as they are. Repeated rows are reduced to one as well. A document
+    without an id stays only where no other of its group has one.
     """
     groups = simhash_groups(documents, id_col, text_col, **options)
-    extra = groups.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_extra_id")).distinct()
-    return documents.join(extra, documents[id_col] == extra["_extra_id"], "left_anti")
+    place = F.struct(F.isnull(id_col).alias("last"), id_col, "text_key")
+    kept = groups.groupBy("component").agg(F.min(place).alias("kept")).select(f"kept.{id_col}", "kept.text_key")
+    return pick_documents(documents, kept, [id_col], text_col)
 
 
 def group_report(documents: DataFrame) -> DataFrame:
