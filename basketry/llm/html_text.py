@@ -5,6 +5,8 @@ of them are links. The subtree whose children's densities add up to the most hol
 the article. It is widened to the outermost element below ``body`` that is at least
 as dense as ``body`` itself, so that the title and short paragraphs come along.
 Elements that announce themselves as menus, adverts, comments and the like never count.
+Other lists of links do not help to find the article, but stay where they lie inside it;
+where it is the whole body, nothing tells them from menus, and they are left out.
 """
 
 from __future__ import annotations
@@ -145,11 +147,12 @@ class _Page:
             if not self.aside[k]:
                 for counts in (self.chars, self.tags, self.link_chars, self.link_tags):
                     counts[self.parent[k]] += counts[k]
-        for k in range(1, n):  # lists and boxes of links
+        listed = [False] * n  # lists and boxes of links
+        for k in range(1, n):
             links = self.link_tags[k] >= 3 and self.link_chars[k] > 0.8 * self.chars[k]
-            self.aside[k] = self.aside[k] or self.aside[self.parent[k]] or (links and self.tag[k] not in _NEVER_ASIDE and self.tag[k] != "p")
+            listed[k] = listed[self.parent[k]] or (links and self.tag[k] not in _NEVER_ASIDE and self.tag[k] != "p")
         body = next((k for k in range(n) if self.tag[k] == "body"), 0)
-        density = [0.0 if self.aside[k] else self._density(k, body) for k in range(n)]
+        density = [0.0 if self.aside[k] or listed[k] else self._density(k, body) for k in range(n)]
         sums = [0.0] * n
         for k in range(1, n):
             sums[self.parent[k]] += density[k]
@@ -164,7 +167,7 @@ class _Page:
             # parts of one article may stand side by side as elements of the same kind
             twin = self.parent[k] == self.parent[top] and self.attributes[k] == self.attributes[top] and self.tag[k] == self.tag[top]
             inside[k] = k == top or (k > 0 and inside[self.parent[k]]) or (twin and density[k] >= density[body])
-        return "\n".join(text for k, text in self.texts if inside[k] and not self.aside[k])
+        return "\n".join(text for k, text in self.texts if inside[k] and not self.aside[k] and not (listed[k] and top <= body))
 
     def _density(self, k: int, body: int) -> float:
         """Characters per tag, scaled by how little of them is linked."""
