@@ -120,3 +120,36 @@ def hash_windows(words: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * np.uint64(_MULTIPLIER) + words[k : k + n]
     return mix(total)
+
+
+def _eights(data: np.ndarray) -> np.ndarray:
+    """The eight bytes from each position on, as one number."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    return np.ndarray((len(data) + 1,), "<u8", padded, strides=(1,))
+
+
+def equal_words(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, others: np.ndarray, other_starts: np.ndarray, other_ends: np.ndarray
+) -> np.ndarray:
+    """Whether each word of ``data`` has the same bytes as its partner in ``others``."""
+    same = ends - starts == other_ends - other_starts
+    data, others = _eights(data), _eights(others)
+    open_, done = np.flatnonzero(same), 0
+    while len(open_):
+        rest = (ends - starts)[open_] - done
+        mask = np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(64) - np.uint64(8) * np.minimum(rest, 8).astype(np.uint64))
+        differ = (data[starts[open_] + done] ^ others[other_starts[open_] + done]) & mask != 0
+        same[open_[differ]] = False
+        open_ = open_[~differ & (rest > 8)]
+        done += 8
+    return same
+
+
+def number_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A number for each word, the same for equal words and no others."""
+    _, first, numbers = np.unique(hash_words(data, starts, ends), return_index=True, return_inverse=True)
+    if not equal_words(data, starts, ends, data, starts[first[numbers]], ends[first[numbers]]).all():
+        known: dict[bytes, int] = {}
+        whole = data.tobytes()
+        numbers = np.array([known.setdefault(whole[a:b], len(known)) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)])
+    return numbers
