@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontaminate, html_text, line_dedup, line_quality, mixing, passages, quality_rules, secret_scan, simhash, url_trust
+from basketry.llm import decontaminate, html_text, line_dedup, line_quality, mixing, passages, quality_rules, ranked_search, secret_scan, simhash, url_trust
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,8 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each document a weighted mix of all sources takes."""
     return mixing.mix_report(_table(spark, source_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The documents closest to each benchmark item."""
+    return ranked_search.search_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
