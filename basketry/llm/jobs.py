@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketry.llm import decontaminate, html_text, line_dedup, line_quality, mixing, passages, quality_rules, ranked_search, secret_scan, simhash, url_trust
+from basketry.llm import decontaminate, html_text, line_dedup, line_quality, mixing, passages, personal_data, quality_rules, ranked_search, secret_scan, simhash, url_trust
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,3 +68,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The documents closest to each benchmark item."""
     return ranked_search.search_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.personal_data_report(_table(spark, source_dir, "documents"))
