@@ -76,3 +76,9 @@ def limit_rows(df: DataFrame, n: int, order_by: list[Column | str]) -> DataFrame
     if not order_by:
         raise ValueError("limit_rows needs an ordering so that the rows taken are repeatable")
     return df.orderBy(*order_by).limit(n)
+
+
+def latest_payments(payments: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` payments with the latest date, the higher id first on equal dates; undated ones come last."""
+    latest = limit_rows(payments, n, [F.desc_nulls_last("payment_date"), F.desc("payment_id")])
+    return latest.select(F.col("payment_id").cast("string"), "amount", "payment_date")

@@ -162,16 +162,17 @@ def merge_changes(orders: DataFrame, changes: DataFrame, assigned: DataFrame | N
     return silver_orders(upsert(orders.select(*ORDER_COLUMNS), source))
 
 
-def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def order_history(orders: DataFrame, changes: DataFrame, assigned: DataFrame | None = None) -> DataFrame:
     """Every version of each order header with the period in which it held.
 
     An order's first version is its row in ``orders``, which has no ``change_id`` or
     ``valid_from``; its changes follow by time. A version holds until the next one.
+    ``assigned`` carries stored ids of new orders, as in :func:`merge_changes`.
     """
     landed = orders.select(*ORDER_COLUMNS).distinct().withColumns(
         {"change_id": F.lit(None).cast("bigint"), "valid_from": F.lit(None).cast("timestamp_ntz")}
     )
-    versions = landed.unionByName(distinct_changes(keyed_changes(changes, orders)).withColumnRenamed("changed_at", "valid_from"))
+    versions = landed.unionByName(distinct_changes(keyed_changes(changes, orders, assigned)).withColumnRenamed("changed_at", "valid_from"))
     in_time = Window.partitionBy("order_id").orderBy("valid_from", "change_id")  # NULLs come first
     return versions.select(
         "order_id",
@@ -185,6 +186,53 @@ def order_history(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def payment_order_status(payments: DataFrame, history: DataFrame) -> DataFrame:
+    """Every payment with the status that its order had at the end of the payment's day.
+
+    ``history`` has the versions of :func:`order_history`. The periods of an order's versions
+    do not overlap, so a payment meets one version at most, in a join on the order whose
+    hot orders Spark can split. Payments without a date, of an unknown order or from before
+    its first version keep their row, with ``version_found`` false.
+    """
+    day_end = F.date_add("payment_date", 1).cast("timestamp_ntz")
+    versions = history.select(
+        F.col("order_id").alias("_order"), "change_id", "order_status", "valid_from", "valid_to", F.lit(True).alias("_found")
+    )
+    in_force = (
+        (F.col("order_id") == F.col("_order"))
+        & (F.col("valid_from").isNull() | (F.col("valid_from") < day_end))
+        & (F.col("valid_to").isNull() | (F.col("valid_to") >= day_end))
+        & day_end.isNotNull()
+    )
+    return payments.join(versions, in_force, "left").select(
+        "payment_id", "order_id", "payment_date", "payment_status", "amount",
+        F.coalesce("_found", F.lit(False)).alias("version_found"), "change_id", "order_status",
+    )
+
+
+def stalled_orders(history: DataFrame, days: int = 3) -> DataFrame:
+    """Open orders that went without a change for ``days`` times 24 hours or longer.
+
+    One row per such version of :func:`order_history`. The last version of an order lasts
+    until the latest change of any order. Orders are open unless delivered or cancelled.
+    """
+    latest = history.agg(F.max("valid_from").alias("_latest"))  # one row
+    closed = F.coalesce(F.col("order_status").isin(schemas.DELIVERED, schemas.CANCELLED), F.lit(False))
+    waited = F.coalesce("valid_to", "_latest") >= F.col("valid_from") + F.make_dt_interval(F.lit(days))
+    return history.where(F.col("change_id").isNotNull() & ~closed).crossJoin(F.broadcast(latest)).where(waited).select(
+        "order_id", "change_id", "order_status", F.col("valid_from").alias("stalled_since"), F.col("valid_to").alias("resumed_at")
+    )
+
+
+def status_changes_by_hour(changes: DataFrame) -> DataFrame:
+    """Distinct changes, and those that made a new order, per hour and exact status."""
+    return (
+        distinct_changes(changes)
+        .groupBy(F.date_trunc("hour", "changed_at").cast("timestamp_ntz").alias("hour"), "order_status")
+        .agg(F.count(F.lit(1)).alias("changes"), F.count_if(F.col("order_id").isNull()).alias("new_orders"))
+    )
+
+
 def merge_upsert(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """Upsert the feed's keyed changes (latest per order_id) into the order rows."""
     source = latest_per_key(changes).select(*ORDER_COLUMNS)

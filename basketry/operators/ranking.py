@@ -78,6 +78,38 @@ def rank_by(
     return _attach_ranks(df, ranks, [*keys, value], observed.get["_rows"])
 
 
+def running_total(df: DataFrame, value: str) -> DataFrame:
+    """Add exact totals of the positive values, for a running total from the highest down.
+
+    ``total_above`` sums all higher values, ``total_of_value`` the rows with this one, and
+    ``total_of_all`` every row. Rows without a positive value get NULLs. Like :func:`rank_by`,
+    it sorts distinct values into ranges, so no task holds them all.
+    """
+    observed = Observation(f"total_input_{uuid.uuid4().hex[:8]}")
+    df = materialize(df.observe(observed, F.count(F.lit(1)).alias("_rows")))
+    highest_first = F.col(value).desc()
+    pairs = df.where(F.col(value) > 0).groupBy(value).agg(F.count(F.lit(1)).alias(_N), F.sum(value).alias("total_of_value"))
+    pairs = materialize(pairs.repartitionByRange(highest_first).withColumn(_RANGE, F.spark_partition_id()))
+    ranges = pairs.groupBy(_RANGE).agg(F.sum("total_of_value").alias("_total"))  # one row per range
+    before = Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(_RANGE, F.coalesce(F.sum("_total").over(before), F.lit(0)).alias(_OFF)).crossJoin(
+        F.broadcast(ranges.agg(F.sum("_total").alias("total_of_all")))
+    )
+    within = Window.partitionBy(_RANGE).orderBy(highest_first).rowsBetween(Window.unboundedPreceding, -1)
+    totals = pairs.withColumn(_BEFORE, F.coalesce(F.sum("total_of_value").over(within), F.lit(0))).join(F.broadcast(ranges), _RANGE)
+    total = df.schema[value].dataType
+    totals = totals.select(
+        value,
+        (F.col(_OFF) + F.col(_BEFORE)).cast(total).alias("total_above"),
+        F.col("total_of_value").cast(total),
+        F.col("total_of_all").cast(total),
+        _N,
+    )
+    positive = _attach_ranks(df.where(F.col(value) > 0), totals, [value], observed.get["_rows"])
+    rest = df.where(~F.coalesce(F.col(value) > 0, F.lit(False)))
+    return positive.unionByName(rest, allowMissingColumns=True)
+
+
 def _null_safe_join(rows: DataFrame, ranks: DataFrame, cols: list[str], how: str = "inner") -> DataFrame:
     left, right = rows.alias("_l"), ranks.alias("_r")
     cond = [F.col(f"_l.{c}").eqNullSafe(F.col(f"_r.{c}")) for c in cols]

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.functions import columns as C
-from basketry.operators.joins import with_line_total
-from basketry.operators.ranking import rank_by
+from basketry.operators.joins import join_dimension, with_line_total
+from basketry.operators.ranking import rank_by, running_total
 
 REVENUE = "revenue"
 COPIES = "copies"
@@ -131,6 +131,79 @@ def delivered_revenue_by_month(orders: DataFrame, items: DataFrame) -> DataFrame
     return revenue_by_month(delivered, items)
 
 
+_MONTH = ("order_year", "order_month")
+
+
+def delivered_month_sums(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Revenue, priced lines and all lines of delivered orders per month: sums that can be added and taken away."""
+    lines = with_line_total(items).where("order_id is not null").groupBy("order_id")
+    per_order = lines.agg(F.sum("line_total").alias("amount"), F.count("line_total").alias("priced"), F.count(F.lit(1)).alias("lines"))
+    delivered = order_months(orders.where(F.col("order_status") == F.lit(schemas.DELIVERED)))
+    return per_order.join(delivered, "order_id").groupBy(*_MONTH).agg(
+        F.coalesce(F.sum(F.col("amount") * F.col(COPIES)), F.lit(0)).cast(schemas.MONEY_SUM).alias("amount"),
+        F.sum(F.col("priced") * F.col(COPIES)).alias("priced"),
+        F.sum(F.col("lines") * F.col(COPIES)).alias("lines"),
+    )
+
+
+def adjust_month_sums(stored: DataFrame, minus: DataFrame, plus: DataFrame) -> DataFrame:
+    """Month sums without those of ``minus`` and with those of ``plus``; months left without lines go."""
+    sums = ("amount", "priced", "lines")
+    taken = minus.select(*_MONTH, *((-F.col(c)).alias(c) for c in sums))
+    total = stored.unionByName(taken).unionByName(plus).groupBy(*_MONTH)
+    return total.agg(F.sum("amount").cast(schemas.MONEY_SUM).alias("amount"), F.sum("priced").alias("priced"), F.sum("lines").alias("lines")).where("lines > 0")
+
+
+def compare_month_sums(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Revenue per month before and after a change, in time order; NULL where no line has a price."""
+    both = before.withColumn("_after", F.lit(False)).unionByName(after.withColumn("_after", F.lit(True)))
+
+    def amount(is_after: bool) -> Column:
+        return F.max(F.when((F.col("_after") == is_after) & (F.col("priced") > 0), F.col("amount")))
+
+    return (
+        both.groupBy(*_MONTH)
+        .agg(amount(False).alias("revenue_before"), amount(True).alias("revenue_after"))
+        .orderBy(*(F.col(c).asc_nulls_first() for c in _MONTH))
+    )
+
+
+def revenue_by_level(
+    customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, categories: DataFrame
+) -> DataFrame:
+    """Revenue and distinct orders for every choice among category, month and customer state.
+
+    ``by_category``, ``by_month`` and ``by_state`` tell a level's own NULL values from those
+    that the level leaves out. Lines are first folded to one row per order and category.
+    """
+    listed = copies_of(products.join(categories.select("category_id", "category_name"), "category_id"), "product_id", "category_name")
+    sold = join_dimension(line_revenue_by(items, "order_id", "product_id"), listed, "product_id")
+    sold = sold.groupBy("order_id", "category_name").agg(F.sum(_times(F.col(REVENUE), F.col(COPIES))).alias(REVENUE))
+    month = F.trunc("order_date", "month").alias("month")
+    placed = copies_of(orders.where("customer_id is not null").select("order_id", "customer_id", month), "order_id", "customer_id", "month")
+    homes = copies_of(customers, "customer_id", "state").withColumnRenamed(COPIES, "_homes")
+    bought = placed.join(homes, "customer_id").join(sold, "order_id")
+    levels = ("category_name", "month", "state")
+    marks = [(F.grouping(c) == 0).alias(f"by_{name}") for c, name in zip(levels, ("category", "month", "state"))]
+    cube = bought.withColumn(REVENUE, F.col(REVENUE) * F.col(COPIES) * F.col("_homes")).cube(*levels)
+    total = cube.agg(*marks, _money_sum(REVENUE).alias("total_revenue"), F.count_distinct("order_id").alias("orders"))
+    # an empty table still has a grand total in SQL
+    return total.where("orders > 0").select("by_category", "by_month", "by_state", *levels, "total_revenue", "orders")
+
+
+def customer_revenue_share(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Customers with the share of all revenue that they and those above them bring in.
+
+    Class A customers reach 80% of revenue, B 95%; equal revenues share class and percentage.
+    """
+    earned = running_total(revenue_per_customer(customers, orders, items), "total_revenue")
+    above, upto, whole = F.col("total_above"), F.col("total_above") + F.col("total_of_value"), F.col("total_of_all")
+    counts = F.coalesce(F.col("total_revenue") > 0, F.lit(False))
+    revenue_class = F.when(counts & (100 * above < 80 * whole), "A").when(counts & (100 * above < 95 * whole), "B").otherwise("C")
+    percent = F.when(counts, 100 * upto.cast("double") / whole.cast("double")).otherwise(F.lit(100.0))
+    return earned.select("customer_id", "name", "total_revenue", percent.alias("cumulative_pct"), revenue_class.alias("revenue_class"))
+
+
 def revenue_by_product(items: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per (product_id, product_name), highest first; unsold products absent."""
     per_product = line_revenue_by(items, "product_id")

@@ -8,6 +8,7 @@ reads only bronze, gold and checks read only silver.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import dataclass
 from functools import reduce
@@ -27,6 +28,9 @@ from basketry.sources.warehouse import Warehouse
 GOLD_CATEGORY_REVENUE = "gold_category_revenue"
 GOLD_CUSTOMER_ORDERS_DETAILS = "gold_customer_orders_details"
 LATEST_ORDER_CHANGES = "latest_order_changes"
+NEW_ORDERS = "new_orders"
+LANDED_DELIVERED_REVENUE = "landed_delivered_revenue"
+DELIVERED_REVENUE = "delivered_revenue"
 SEEN_ORDER_CHANGES = "seen_order_changes"
 ORDER_HISTORY = "order_history"
 
@@ -108,9 +112,35 @@ def gold_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
+def number_new_orders(warehouse: Warehouse, changes: DataFrame, batch_date: dt.date | None = None) -> DataFrame:
+    """Give new orders their ids for good; every new order stored so far, with the id it got.
+
+    New orders are changes without an order_id. Those not stored yet are numbered in
+    ``change_id`` order above all landed orders and all ids given before, and stored with
+    ``batch_date`` before anything uses the ids. So no id ever changes its order, however
+    often and in which order feeds arrive.
+    """
+    fresh = merge.keyless_changes(changes)
+    floor = warehouse.read(schemas.bronze_name("orders")).agg(F.max("order_id").alias("highest"))
+    if warehouse.exists(NEW_ORDERS):
+        stored = warehouse.read(NEW_ORDERS)
+        fresh = materialize(fresh.join(stored.select("change_id"), "change_id", "left_anti"))
+        if fresh.isEmpty():
+            return stored
+        floor = floor.union(stored.agg(F.max("order_id")))
+    floor = floor.agg(F.coalesce(F.max("highest"), F.lit(0)).cast("bigint").alias("highest"))
+    numbered = merge.assign_ids(fresh, fresh, floor=floor).select(F.lit(batch_date).cast("date").alias("batch_date"), *merge.CHANGE_COLUMNS)
+    if warehouse.exists(NEW_ORDERS):
+        numbered = stored.select(*numbered.columns).unionByName(numbered)
+    warehouse.write(numbered, NEW_ORDERS)
+    return warehouse.read(NEW_ORDERS)
+
+
 def store_changes(warehouse: Warehouse, changes: DataFrame, afresh: bool = False) -> None:
-    """Fold the changes into the stored latest change per order; ``afresh`` forgets earlier feeds."""
+    """Fold the changes into the stored latest change per order; ``afresh`` forgets earlier feeds and their ids."""
     latest = merge.latest_changes(changes)
+    if afresh and warehouse.exists(NEW_ORDERS):
+        warehouse.write(warehouse.read(NEW_ORDERS).limit(0), NEW_ORDERS)
     if afresh or not warehouse.exists(LATEST_ORDER_CHANGES):
         warehouse.write(latest, LATEST_ORDER_CHANGES)
         return
@@ -118,10 +148,16 @@ def store_changes(warehouse: Warehouse, changes: DataFrame, afresh: bool = False
     warehouse.write(merge.latest_changes(known.unionByName(latest)), LATEST_ORDER_CHANGES)
 
 
-def apply_stored_changes(warehouse: Warehouse, table: str | None = None) -> int:
-    """Rewrite silver orders as the landed orders with all stored changes applied."""
+def apply_stored_changes(warehouse: Warehouse, table: str | None = None, new_orders: DataFrame | None = None) -> int:
+    """Rewrite silver orders as the landed orders with all stored changes applied.
+
+    ``new_orders`` are the stored new orders, if all of them have their ids already.
+    """
     landed = warehouse.read(schemas.bronze_name("orders"))
-    merged = merge.merge_changes(landed, warehouse.read(LATEST_ORDER_CHANGES))
+    latest = warehouse.read(LATEST_ORDER_CHANGES)
+    if new_orders is None:
+        new_orders = number_new_orders(warehouse, latest)
+    merged = merge.merge_changes(landed, latest, new_orders)
     return warehouse.write(merged, table or schemas.silver_name("orders"))
 
 
@@ -129,15 +165,54 @@ def merge_order_changes(warehouse: Warehouse, changes: DataFrame, table: str | N
     """Upsert a change feed into stored silver orders, restart-safely.
 
     The latest change of every order is stored, and silver orders are always the
-    landed (bronze) orders with those changes applied. So feeds may arrive in any
-    order, in parts or repeatedly: the table ends as if they had come at once, an
-    older change never overwrites a newer one, and orders without an id are numbered
-    above the landed orders in ``change_id`` order.
+    landed (bronze) orders with those changes applied. So feeds may arrive in parts,
+    late or repeatedly, and an older change never overwrites a newer one. New orders
+    keep the id that their first merge gave them.
     """
     store_changes(warehouse, changes, afresh)
     return apply_stored_changes(warehouse, table)
 
 
+def take_in_by_day(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Merge a change feed into silver orders one day of ``changed_at`` after the other.
+
+    Each day's new orders are stored with their ids before the day is merged, so a day
+    taken in again, or after a stop, changes no id. Returns all stored new orders.
+    """
+    day = F.to_date("changed_at")
+    days = [row[0] for row in changes.select(day).distinct().collect()]  # one row a day
+    for date in sorted(days):
+        of_day = changes.where((F.col("changed_at") >= F.lit(date)) & (F.col("changed_at") < F.lit(date + dt.timedelta(days=1))))
+        taken = number_new_orders(warehouse, of_day, date)
+        store_changes(warehouse, of_day)
+        apply_stored_changes(warehouse, new_orders=taken)
+    return warehouse.read(NEW_ORDERS) if days else number_new_orders(warehouse, changes)
+
+
+def store_delivered_revenue(warehouse: Warehouse) -> None:
+    """Store the monthly revenue of the delivered landed orders, as the base of later refreshes."""
+    s = Silver(warehouse)
+    warehouse.write(revenue.delivered_month_sums(warehouse.read(schemas.bronze_name("orders")), s.order_items), LANDED_DELIVERED_REVENUE)
+    warehouse.write(warehouse.read(LANDED_DELIVERED_REVENUE), DELIVERED_REVENUE)
+
+
+def refresh_delivered_revenue(warehouse: Warehouse) -> int:
+    """Bring the stored monthly revenue of delivered orders up to date with the merged orders.
+
+    Only lines of orders that a stored change touches are read. What these orders gave when
+    they landed is taken out of the landed revenue, and what they give now is added. This
+    never builds on an earlier refresh, so repeating one changes nothing.
+    """
+    s = Silver(warehouse)
+    landed = warehouse.read(schemas.bronze_name("orders"))
+    changed = warehouse.read(LATEST_ORDER_CHANGES).where("order_id is not null").select("order_id")
+    touched = materialize(changed.union(warehouse.read(NEW_ORDERS).select("order_id")).distinct())
+    lines = materialize(s.order_items.join(touched, "order_id", "left_semi").select("order_id", "line_total"))
+    then = revenue.delivered_month_sums(landed.join(touched, "order_id", "left_semi"), lines)
+    now = revenue.delivered_month_sums(s.orders.join(touched, "order_id", "left_semi"), lines)
+    return warehouse.write(revenue.adjust_month_sums(warehouse.read(LANDED_DELIVERED_REVENUE), then, now), DELIVERED_REVENUE)
+
+
 def refresh_gold_details(warehouse: Warehouse) -> int:
     """Bring the stored gold order details up to date with the merged silver orders.
 
@@ -168,9 +243,11 @@ def extend_order_history(warehouse: Warehouse, changes: DataFrame, afresh: bool
     """
     if not afresh and warehouse.exists(SEEN_ORDER_CHANGES):
         changes = warehouse.read(SEEN_ORDER_CHANGES).unionByName(changes)
+    elif warehouse.exists(NEW_ORDERS):
+        warehouse.write(warehouse.read(NEW_ORDERS).limit(0), NEW_ORDERS)
     warehouse.write(merge.distinct_changes(changes), SEEN_ORDER_CHANGES)
-    landed = warehouse.read(schemas.bronze_name("orders"))
-    return warehouse.write(merge.order_history(landed, warehouse.read(SEEN_ORDER_CHANGES)), ORDER_HISTORY)
+    landed, seen = warehouse.read(schemas.bronze_name("orders")), warehouse.read(SEEN_ORDER_CHANGES)
+    return warehouse.write(merge.order_history(landed, seen, number_new_orders(warehouse, seen)), ORDER_HISTORY)
 
 
 def split_by_quality(warehouse: Warehouse, tables: dict[str, DataFrame]) -> DataFrame:

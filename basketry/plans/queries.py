@@ -23,6 +23,7 @@ from basketry.plans import layers
 from basketry.session import warehouse_root
 from basketry.sources import raw
 from basketry.sources.warehouse import Warehouse
+from basketry.streaming import change_log
 from basketry.streaming import order_changes as change_stream
 
 
@@ -448,6 +449,55 @@ def gold_details_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.read(layers.GOLD_CUSTOMER_ORDERS_DETAILS)
 
 
+def payment_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every payment with the status that its order had then."""
+    history = merge.order_history(_raw(spark, source_dir, "orders"), raw.read_order_changes(spark, source_dir))
+    return merge.payment_order_status(_raw(spark, source_dir, "payments"), history)
+
+
+def latest_payments(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
+    return explore.latest_payments(_raw(spark, source_dir, "payments"), n)
+
+
+def revenue_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    entities = ("customers", "orders", "order_items", "products", "categories")
+    return revenue.revenue_by_level(*(_raw(spark, source_dir, e) for e in entities))
+
+
+def customer_revenue_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.customer_revenue_share(*(_raw(spark, source_dir, e) for e in ("customers", "orders", "order_items")))
+
+
+def unusual_order_lines(spark: SparkSession, source_dir: str, factor: int = 10) -> DataFrame:
+    return quality.unusual_order_lines(_raw(spark, source_dir, "order_items"), factor)
+
+
+def delivered_revenue_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the monthly revenue of delivered orders, merge the change feed and bring the revenue up to date."""
+    warehouse = default_warehouse(spark, source_dir, "delivered_revenue_refresh")
+    layers.land_bronze(spark, source_dir, warehouse, entities=["orders", "order_items"])
+    layers.build_silver(warehouse, entities=["orders", "order_items"])
+    layers.store_delivered_revenue(warehouse)
+    layers.merge_order_changes(warehouse, raw.read_order_changes(spark, source_dir), afresh=True)
+    layers.refresh_delivered_revenue(warehouse)
+    return revenue.compare_month_sums(warehouse.read(layers.LANDED_DELIVERED_REVENUE), warehouse.read(layers.DELIVERED_REVENUE))
+
+
+def daily_order_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take in the change feed day by day; every new order with the id it got.
+
+    The run is named after its input files, so a call after a stopped one keeps the ids
+    already stored, and a changed export starts afresh.
+    """
+    stem, _ = schemas.RAW_TABLES["orders"]
+    version = _input_version(spark, raw.raw_path(source_dir, stem), raw.raw_path(source_dir, schemas.ORDER_CHANGES_STEM))
+    warehouse = default_warehouse(spark, source_dir, f"daily_order_intake_{version}")
+    if not warehouse.exists(schemas.bronze_name("orders")):
+        layers.land_bronze(spark, source_dir, warehouse, entities=["orders"])
+    taken = layers.take_in_by_day(warehouse, raw.read_order_changes(spark, source_dir))
+    return taken.select("batch_date", "change_id", "order_id", "customer_id", "order_date", "order_status")
+
+
 def orders_from_id(spark: SparkSession, source_dir: str, min_id: int | None = None) -> DataFrame:
     """Merged silver orders whose id is at least ``min_id``: the rows a merge added.
 
@@ -483,6 +533,24 @@ def order_changes_stream_merge(spark: SparkSession, source_dir: str) -> DataFram
     return warehouse.read(schemas.silver_name("orders"))
 
 
+def _streamed_changes(spark: SparkSession, source_dir: str, job: str) -> DataFrame:
+    """The distinct changes of the feed, read as a stream that goes on where a stopped call ended."""
+    changes = raw.raw_path(source_dir, schemas.ORDER_CHANGES_STEM)
+    warehouse = default_warehouse(spark, source_dir, f"{job}_{_input_version(spark, changes)}")
+    return change_log.drain_changes(spark, changes, warehouse, checkpoint_name=warehouse.database)
+
+
+def status_changes_by_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order changes per hour and new status, from the streamed feed."""
+    return merge.status_changes_by_hour(_streamed_changes(spark, source_dir, "status_changes_by_hour"))
+
+
+def stalled_orders(spark: SparkSession, source_dir: str, days: int = 3) -> DataFrame:
+    """Open orders that the streamed feed left without a change for days."""
+    changes = _streamed_changes(spark, source_dir, "stalled_orders")
+    return merge.stalled_orders(merge.order_history(_raw(spark, source_dir, "orders"), changes), days)
+
+
 def _input_version(spark: SparkSession, *paths: str) -> str:
     """A short name for the files under ``paths`` as they are now: their names, sizes and times."""
     about = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 import made_up
 import oracle
 from basketry import schemas
-from basketry.operators import merge
+from basketry.operators import merge, revenue
 from basketry.operators.silver import silver_orders
 from basketry.plans import layers
 from basketry.sources import raw
+from basketry.sources.warehouse import Warehouse
 
 
 def _sorted(df):
@@ -125,12 +126,58 @@ def test_feeds_in_any_order_end_like_one_feed(spark, tmp_path, warehouse, order)
     src = made_up.write_tables(spark, tmp_path / "src")
     layers.land_bronze(spark, src, warehouse, entities=["orders"])
     changes = raw.read_order_changes(spark, src)
-    # keyed new order 500 may come before the orders that still need an id
+    # keyed new order 500 may come before the orders that still need an id, which come together
     for part in order:
         layers.merge_order_changes(warehouse, changes.where(F.col("change_id") % 3 == part))
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == _merged_expected(src)
 
 
+def _new_order(spark, change_id, customer_id, day=1):
+    row = (change_id, None, customer_id, dt.date(2026, 1, 1), "Pending", dt.datetime(2026, 1, day))
+    return spark.createDataFrame([row], schemas.ORDER_CHANGES)
+
+
+def test_a_new_order_keeps_its_id_when_lower_changes_follow(spark, warehouse):
+    warehouse.write(spark.createDataFrame([(7, 1, dt.date(2026, 1, 1), "Pending")], schemas.ORDERS), "bronze_orders")
+
+    def owners(stored):
+        return {r.order_id: r.customer_id for r in stored.read("silver_orders").collect()}
+
+    layers.merge_order_changes(warehouse, _new_order(spark, 5, 500))
+    assert owners(warehouse) == {7: 1, 8: 500}
+    layers.merge_order_changes(warehouse, _new_order(spark, 3, 300))
+    assert owners(warehouse) == {7: 1, 8: 500, 9: 300}
+    # another process that numbers a feed and stops before it merges
+    restarted = Warehouse(spark, warehouse.location, warehouse.database)
+    layers.number_new_orders(restarted, _new_order(spark, 1, 100))
+    restarted = Warehouse(spark, warehouse.location, warehouse.database)
+    layers.merge_order_changes(restarted, _new_order(spark, 0, 50).union(_new_order(spark, 1, 100)).union(_new_order(spark, 5, 500)))
+    assert owners(restarted) == {7: 1, 8: 500, 9: 300, 10: 100, 11: 50}
+
+
+def test_days_taken_in_again_change_nothing(spark, warehouse):
+    warehouse.write(spark.createDataFrame([(7, 1, dt.date(2026, 1, 1), "Pending")], schemas.ORDERS), "bronze_orders")
+    feed = _new_order(spark, 5, 500, day=1).union(_new_order(spark, 3, 300, day=2)).union(_new_order(spark, 4, 400, day=1))
+    expected = {(4, 8, dt.date(2026, 1, 1)), (5, 9, dt.date(2026, 1, 1)), (3, 10, dt.date(2026, 1, 2))}
+    for days in (feed.where("change_id > 3"), feed, feed):
+        layers.take_in_by_day(warehouse, days)
+    assert {(r.change_id, r.order_id, r.batch_date) for r in warehouse.read("new_orders").collect()} == expected
+    assert {r.order_id for r in warehouse.read("silver_orders").collect()} == {7, 8, 9, 10}
+
+
+def test_delivered_revenue_refreshed_after_each_feed_equals_a_full_count(spark, tmp_path, warehouse):
+    src = made_up.write_tables(spark, tmp_path / "src")
+    layers.land_bronze(spark, src, warehouse, entities=["orders", "order_items"])
+    layers.build_silver(warehouse, entities=["orders", "order_items"])
+    layers.store_delivered_revenue(warehouse)
+    changes = raw.read_order_changes(spark, src)
+    for part in (2, 0, 0, 1):
+        layers.merge_order_changes(warehouse, changes.where(F.col("change_id") % 3 == part))
+        layers.refresh_delivered_revenue(warehouse)
+        whole = revenue.delivered_month_sums(warehouse.read("silver_orders"), warehouse.read("silver_order_items"))
+        assert oracle.normalize(warehouse.read("delivered_revenue").collect()) == oracle.normalize(whole.collect())
+
+
 def test_an_older_change_in_a_later_feed_changes_nothing(spark, warehouse):
     orders = spark.createDataFrame([(7, 1, dt.date(2026, 1, 1), "Pending")], schemas.ORDERS)
     warehouse.write(orders, "bronze_orders")

@@ -1,9 +1,12 @@
 """The streaming merge: several micro-batches, late and replayed changes, and a restart."""
 
+from pyspark.sql import functions as F
+
 import made_up
 import oracle
 from basketry import schemas
 from basketry.plans import layers
+from basketry.streaming import change_log
 from basketry.streaming import order_changes as stream
 
 
@@ -44,7 +47,7 @@ def test_a_drain_rewrites_the_orders_once(spark, tmp_path, warehouse, monkeypatc
     written, write = [], type(warehouse).write
     monkeypatch.setattr(type(warehouse), "write", lambda self, df, name, *more: written.append(name) or write(self, df, name, *more))
     stream.run_until_drained(spark, str(feed), warehouse, checkpoint_name=f"once_{tmp_path.name}", max_files_per_trigger=1)
-    assert written == ["latest_order_changes"] * 3 + ["silver_orders"]
+    assert written == ["latest_order_changes"] * 3 + ["new_orders", "silver_orders"]
     assert oracle.normalize(warehouse.read("silver_orders").collect()) == expected
 
 
@@ -115,3 +118,14 @@ def test_rocksdb_state_store(spark, tmp_path, warehouse):
 
     offsets = Path(checkpoint_root(spark).removeprefix("file:")) / "streams" / f"rocks_{tmp_path.name}" / "offsets"
     assert "RocksDBStateStoreProvider" in (offsets / "0").read_text()
+
+
+def test_the_change_log_keeps_each_change_once_across_files_and_restarts(spark, tmp_path, warehouse):
+    changes = spark.createDataFrame(made_up.ORDER_CHANGES, schemas.ORDER_CHANGES)
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    assert change_log.drain_changes(spark, str(folder), warehouse, "log").collect() == []
+    for part in (2, 0, 1, 0):  # the last part is a replay
+        changes.where(F.col("change_id") % 3 == part).coalesce(1).write.mode("append").parquet(str(folder))
+        log = change_log.drain_changes(spark, str(folder), warehouse, "log", max_files_per_trigger=1)
+    assert sorted(map(tuple, log.collect()), key=str) == sorted(set(made_up.ORDER_CHANGES), key=str)
