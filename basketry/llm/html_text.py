@@ -14,6 +14,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,13 +44,17 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _NEVER_ASIDE = frozenset("html body main article".split())
 #: Classes, ids and roles of what surrounds an article, alone or before or after a hyphen.
-_ASIDE = re.compile(
+_ASIDE_NAME = (
     r"(?:(?:site|page|main|top|bottom|left|right|global|user|reader)[-_])?"
     r"(?:ads?|adverts?|advertisement|advertising|sponsor(?:ed)?|promo|banner|sidebar|menu|nav|navbar|navigation|breadcrumbs?"
     r"|header|masthead|footer|comments?|replies|respond|disqus|cookies?|consent|gdpr|notice|notices|alert|popup|modal|overlay"
     r"|newsletter|subscribe|signup|login|share|sharing|social|related|recommended|pagination|pager|toolbar|search|widget"
-    r"|contentinfo|complementary|dialog)(?:[-_].*|\d*)",
-    re.I,
+    r"|contentinfo|complementary|dialog)"
+)
+_ASIDE = re.compile(rf"{_ASIDE_NAME}(?:[-_].*|\d*)", re.I)
+#: Ids are often made from headings, so only endings that name a part of a page count.
+_ASIDE_ID = re.compile(
+    rf"{_ASIDE_NAME}(?:[-_](?:posts?|articles?|links?|list|section|area|box|bar|block|wrapper|container|content|form|panel|inner|\d+))*\d*", re.I
 )
 
 
@@ -62,7 +67,8 @@ def _is_aside(tag: str, attributes: str) -> bool:
         name, value = name.lower(), value.strip("\"'")
         if name == "hidden" or (name == "style" and re.search(r"display\s*:\s*none", value, re.I)):
             return True
-        if name in ("class", "id", "role") and any(_ASIDE.fullmatch(word) for word in value.split()):
+        pattern = _ASIDE_ID if name == "id" else _ASIDE
+        if name in ("class", "id", "role") and any(pattern.fullmatch(word) for word in value.split()):
             return True
     return False
 
@@ -78,6 +84,7 @@ class _Page:
 
     def _read(self, source: str) -> None:
         open_, pieces, at, in_link, skipped = [0], [], 0, False, []
+        n_open = Counter()  # open elements by name, without the first
 
         def text(piece: str) -> None:
             if piece and not skipped:
@@ -111,13 +118,15 @@ class _Page:
                 skipped.clear()
                 end_block()
                 if closing:
-                    if tag in (names := [self.tag[k] for k in open_[1:]]):
-                        del open_[len(names) - names[::-1].index(tag) :]
+                    while n_open[tag]:
+                        n_open[ended := self.tag[open_.pop()]] -= 1
+                        if ended == tag:
+                            break
                     continue
                 if self.tag[open_[-1]] == "p" or self.tag[open_[-1]] in _ENDS.get(tag, ()):
-                    open_.pop()
+                    n_open[self.tag[open_.pop()]] -= 1
                 if tag in ("td", "th", "tr") and self.tag[open_[-1]] in _ENDS[tag]:
-                    open_.pop()
+                    n_open[self.tag[open_.pop()]] -= 1
                 self.parent.append(open_[-1])
                 self.tag.append(tag)
                 self.attributes.append(match[3])
@@ -126,6 +135,7 @@ class _Page:
                     counts.append(first)
                 if tag not in _VOID:
                     open_.append(len(self.tag) - 1)
+                    n_open[tag] += 1
             elif tag == "br":
                 pieces.append(" ")
             elif not closing:

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.llm.picking import free_name
+
 GROUP_LINES = 2
 #: A line is long with so many words, or so many characters where words are not spaced.
 LONG_WORDS = 20
@@ -68,16 +70,18 @@ def drop_repeated_lines(documents: DataFrame, id_col: str = "doc_id", text_col:
     document and stay alike. A column ``n_chars``, where there is one, is brought up
     to date.
     """
-    repeated = repeated_lines(documents, id_col, text_col, group_lines).select(
-        F.col("id").alias("_id"), F.col("text_key").alias("_key"), F.col("repeated").alias("_repeated")
-    )
+    doc, key, gone, lines = (free_name(documents.columns, c) for c in ("_id", "_key", "_repeated", "_lines"))
+    repeated = repeated_lines(documents, id_col, text_col, group_lines).toDF(doc, key, gone)
     text = F.col(text_col).cast("string")
-    same = documents[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("_key"))
+    same = F.col(id_col).eqNullSafe(F.col(doc)) & (F.xxhash64(F.coalesce(text, F.lit(""))) == F.col(key))
+    changed = documents.join(repeated, same, "left").withColumn(lines, F.when(F.col(gone).isNotNull(), F.split(text, "\n")))
     # what stands between the deleted lines is copied in one piece each
-    kept = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_repeated", i)), "\n")
-    changed = documents.join(repeated, same, "left").withColumn(text_col, F.when(F.col("_repeated").isNull(), text).otherwise(kept))
+    ends = F.concat(gone, F.array(F.size(lines)))
+    pieces = F.transform(ends, lambda end, i: F.struct(F.when(i > 0, F.get(gone, i - 1) + 1).otherwise(0).alias("start"), end.alias("end")))
+    kept = F.array_join(F.flatten(F.transform(pieces, lambda x: F.slice(lines, x["start"] + 1, x["end"] - x["start"]))), "\n")
+    changed = changed.withColumn(text_col, F.when(F.col(gone).isNull(), text).otherwise(kept))
     if "n_chars" in documents.columns:
-        changed = changed.withColumn("n_chars", F.when(F.col("_repeated").isNull(), F.col("n_chars")).otherwise(F.char_length(text_col)))
+        changed = changed.withColumn("n_chars", F.when(F.col(gone).isNull(), F.col("n_chars")).otherwise(F.char_length(text_col)))
     return changed.select(*documents.columns)
 
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from basketry.llm.words import Texts, find_words, hash_windows, hash_words, text_slices
 
-#: Bound of the training sample: documents of each class, and lines of each document.
+#: Bound of the training sample: documents of each class.
 TRAIN_DOCUMENTS = 1500
-TRAIN_LINES = 64
+#: Longer texts are learnt in stretches of so many lines, all of them.
+STRETCH_LINES = 64
 
 _BYTES = np.arange(256)
 _SYMBOL = np.isin(_BYTES, np.frombuffer(b"#*$%&|<>{}[]\\^~_=+@", np.uint8))
@@ -146,8 +147,11 @@ class Chain:
         return np.add.reduceat(self.marginals(lines)[0] * weight, at) / np.add.reduceat(weight, at)
 
 
-def train(lines: Lines, good: np.ndarray, rounds: int = 150, rate: float = 0.2, penalty: float = 1e-3) -> Chain:
-    """Fit the chain to texts of known quality (1 or 0) by gradient ascent on the likelihood."""
+def train(lines: Lines, good: np.ndarray, weight: np.ndarray, rounds: int = 150, rate: float = 0.2, penalty: float = 1e-3) -> Chain:
+    """Fit the chain to texts of known quality (1 or 0) by gradient ascent on the likelihood.
+
+    ``weight`` says how much each text counts.
+    """
     model = Chain(np.zeros(lines.features.shape[1]), 0.0)
     if not len(good):
         return model
@@ -155,8 +159,7 @@ def train(lines: Lines, good: np.ndarray, rounds: int = 150, rate: float = 0.2,
     labels = np.repeat(good, counts)
     inner = np.ones(len(labels), bool)  # lines with a next line in their text
     inner[lines.firsts[1:] - 1] = False
-    # every text counts once, however many lines it has
-    share = np.repeat(1 / counts, counts) / len(good)
+    share = np.repeat(weight / counts, counts) / weight.sum()
     first, second = np.zeros(len(model.weights) + 1), np.zeros(len(model.weights) + 1)
     for step in range(1, rounds + 1):
         chance, alike = model.marginals(lines)
@@ -173,10 +176,17 @@ def _training_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for texts in text_slices(batch.column(1)):
             lines = line_features(texts)
             for k in range(len(texts)):
-                rows = slice(lines.firsts[k], min(lines.firsts[k + 1], lines.firsts[k] + TRAIN_LINES))
-                yield pa.record_batch(
-                    {"good": batch.column(0).slice(texts.row + k, 1), "features": pa.array([lines.features[rows].astype(np.float32).ravel()], pa.list_(pa.float32()))}
-                )
+                first, last = int(lines.firsts[k]), int(lines.firsts[k + 1])
+                for start in range(first, last, STRETCH_LINES):
+                    rows = lines.features[start : min(last, start + STRETCH_LINES)].astype(np.float32)
+                    yield pa.record_batch(
+                        {
+                            "good": batch.column(0).slice(texts.row + k, 1),
+                            # every text counts once, however many lines it has
+                            "weight": [len(rows) / (last - first)],
+                            "features": pa.array([rows.ravel()], pa.list_(pa.float32())),
+                        }
+                    )
 
 
 def held_out(id_column: Column) -> Column:
@@ -195,14 +205,15 @@ def fit_line_model(
     known = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_good")).where(F.col("_good").isin(0, 1) & ~held_out(F.col("_id")))
     chosen = [known.where(F.col("_good") == k).orderBy(F.xxhash64("_id"), "_id").limit(train_documents) for k in (0, 1)]
     sample = chosen[0].union(chosen[1])  # bounded by the limits
-    rows = documents.join(F.broadcast(sample), F.col(id_col) == F.col("_id")).select("_good", F.col(text_col).cast("string"))
-    rows = rows.mapInArrow(_training_lines, "good int, features array<float>").toArrow().combine_chunks()
+    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = texts.join(F.broadcast(sample), F.col("id") == F.col("_id")).select("_good", "text")
+    rows = rows.mapInArrow(_training_lines, "good int, weight double, features array<float>").toArrow().combine_chunks()
     width = line_features(Texts(0, np.empty(0, np.uint8), np.zeros(2, np.int64))).features.shape[1]
     good = rows["good"].to_numpy().astype(float)
     features = rows["features"].combine_chunks()
     counts = np.diff(features.offsets.to_numpy()) // width if len(good) else np.empty(0, int)
     flat = features.flatten().to_numpy().astype(float).reshape(-1, width)
-    return train(Lines(flat, np.ones(len(flat)), np.concatenate(([0], np.cumsum(counts))).astype(int)), good)
+    return train(Lines(flat, np.ones(len(flat)), np.concatenate(([0], np.cumsum(counts))).astype(int)), good, rows["weight"].to_numpy())
 
 
 def _scores(model: Chain, column: pa.Array) -> np.ndarray:

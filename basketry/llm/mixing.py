@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.llm.picking import pick_documents
+from basketry.llm.picking import free_name, pick_documents
 from basketry.llm.words import count_words
 from basketry.session import materialize
 
@@ -121,9 +121,10 @@ def mixture(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     Rows that repeat id, text and source are taken as often as all of them together.
     """
     plan = mix_sources(documents, id_col, text_col, source_col, **options).where("copies > 0")
-    plan = plan.select(id_col, source_col, "text_key", F.col("copies").cast("int").alias("_copies"))
+    copies = free_name(documents.columns, "_copies")
+    plan = plan.select(id_col, source_col, "text_key", F.col("copies").cast("int").alias(copies))
     mixed = pick_documents(documents, plan, [id_col, source_col], text_col)
-    return mixed.select(*documents.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    return mixed.withColumn(copies, F.explode(F.sequence(F.lit(1), copies))).select(*documents.columns)
 
 
 def mix_report(documents: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Some patterns are evidence by themselves: a labelled password, a cloud access key
 id, a long run of hexadecimal digits. Others are everywhere: a login name, a long
 random token, a service address. These count only when a complementary part stands
-close by, within ``SCOPE_CHARS`` characters: a login or an address needs a secret, a
+beside them, with at most ``SCOPE_CHARS`` characters between the two: a login or an address needs a secret, a
 token needs an access identifier or an address.
 
 Matches of a text are cut out with Spark's own functions; only their positions
@@ -87,19 +87,29 @@ def find_secrets(documents: DataFrame, id_col: str = "doc_id", text_col: str = "
     role = F.element_at(F.array(*(F.lit(k[3]) for k in KINDS)), F.col("kind") + 1)
     parts = materialize(parts.where("counts").select("row", "kind", "start", "end", role.alias("role")))
 
-    bucket = F.floor(F.col("start") / scope_chars)
-    nearby = parts.groupBy("row", "role", bucket.alias("bucket")).agg(F.min("start").alias("low"), F.max("start").alias("high"))
-    nearby = nearby.select(F.col("row").alias("_row"), F.col("role").alias("_role"), F.col("bucket").alias("_bucket"), "low", "high")
+    def bucket(place: Column) -> Column:
+        return F.floor(place / scope_chars)
+
+    # parts that overlap never meet: one must end before the other starts
+    edges = parts.select("row", "role", F.explode(F.array(*(F.struct(F.lit(side).alias("side"), F.col(side).alias("place")) for side in ("start", "end")))).alias("edge"))
+    nearby = edges.groupBy("row", "role", "edge.side", bucket(F.col("edge.place")).alias("bucket")).agg(F.min("edge.place").alias("low"), F.max("edge.place").alias("high"))
+    nearby = nearby.toDF("_row", "_role", "_side", "_bucket", "low", "high")
     weak = parts.where(F.col("kind") >= len(STRONG))
     needed = F.create_map(*(x for r, n in _NEEDS.items() for x in (F.lit(r), F.array(*map(F.lit, n)))))
-    looked = weak.withColumn("need", F.explode(needed[F.col("role")])).withColumn("near", F.explode(F.sequence(bucket - 1, bucket + 1)))
+    reach = F.array(
+        F.struct(F.lit("end").alias("side"), (F.col("start") - scope_chars).alias("from"), F.col("start").alias("to")),
+        F.struct(F.lit("start").alias("side"), F.col("end").alias("from"), (F.col("end") + scope_chars).alias("to")),
+    )
+    looked = weak.withColumn("need", F.explode(needed[F.col("role")])).select("*", F.inline(reach))
+    looked = looked.withColumn("near", F.explode(F.sequence(bucket(F.col("from")), bucket(F.col("to")))))
     linked = looked.join(
         nearby,
         (F.col("row") == F.col("_row"))
         & (F.col("need") == F.col("_role"))
+        & (F.col("side") == F.col("_side"))
         & (F.col("near") == F.col("_bucket"))
-        & (F.col("high") >= F.col("start") - scope_chars)
-        & (F.col("low") <= F.col("start") + scope_chars),
+        & (F.col("high") >= F.col("from"))
+        & (F.col("low") <= F.col("to")),
         "left_semi",
     )
     columns = ["row", "start", "kind", "end"]
