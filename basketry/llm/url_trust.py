@@ -28,9 +28,8 @@ RULES = (
     ("com/de/", "block"),
 )
 DAMPING = 0.85
-#: The scores have settled when a round moves less than this part of them and reaches no new host.
-TOLERANCE = 0.01
-#: Rounds between two looks at what still moves.
+#: The scores have settled when ``ROUNDS_AT_ONCE`` rounds change them by less than this and reach no new host.
+TOLERANCE = 0.02
 ROUNDS_AT_ONCE = 4
 #: A host is blocked when distrust is at least this part of its trust and distrust.
 BLOCK_SHARE = 0.8
@@ -103,19 +102,16 @@ def host_scores(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, to
     base = start.withColumn("score", F.col("score") * (1 - damping))
     hosts, settled = 0, False
     while not settled:
+        before = scores
         for _ in range(ROUNDS_AT_ONCE):
-            before = scores
             moved = scores.join(steps, (F.col("kind") == F.col("step")) & (F.col("host") == F.col("source"))).select(
                 "kind", F.col("target").alias("host"), (F.col("score") * damping / F.col("links")).alias("score")
             )
             scores = moved.union(base).groupBy("kind", "host").agg(F.sum("score").alias("score"))
-        # both rounds are kept, so that the last one can be compared
-        both = scores.select("kind", "host", "score", F.lit(0.0).alias("old")).union(before.select("kind", "host", F.lit(0.0), "score"))
-        scores = materialize(both.groupBy("kind", "host").agg(F.sum("score").alias("score"), F.sum("old").alias("old")))
-        change = F.coalesce(F.sum(F.abs(F.col("score") - F.col("old"))), F.lit(0.0))
-        reached, left = scores.agg(F.count_if(F.col("score") > 0), change).first()
+        scores = materialize(scores)
+        both = scores.union(before.select("kind", "host", -F.col("score"))).groupBy("kind", "host").agg(F.sum("score").alias("change"))
+        reached, left = both.agg(F.count("*"), F.coalesce(F.sum(F.abs("change")), F.lit(0.0))).first()
         settled, hosts = reached == hosts and left <= tolerance, reached
-        scores = scores.where("score > 0").drop("old")
     kinds = {k: F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k) for k in ("trust", "distrust")}
     return scores.groupBy("host").agg(*kinds.values())
 
