@@ -294,3 +294,11 @@ def full_refresh(spark: SparkSession, source_dir: str, warehouse: Warehouse, fmt
         .unionByName(counts_frame(spark, silver, "silver"))
         .unionByName(counts_frame(spark, gold, "gold"))
     )
+
+
+def stored_tables(warehouse: Warehouse) -> DataFrame:
+    """The tables of the three layers that the catalog holds, as (layer, table_name)."""
+    names = [name(e) for name in (schemas.bronze_name, schemas.silver_name) for e in schemas.ENTITY_ORDER]
+    names += [GOLD_CATEGORY_REVENUE, GOLD_CUSTOMER_ORDERS_DETAILS]
+    name = F.col("tableName")
+    return warehouse.tables().where(name.isin(names)).select(F.substring_index(name, "_", 1).alias("layer"), name.alias("table_name"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.operators import customers, explore, joins, merge, quality, revenue
+from basketry.operators import customers, explore, forecast, joins, merge, quality, revenue
 from basketry.operators.silver import SILVER_BUILDERS
 from basketry.plans import layers
 from basketry.session import warehouse_root
@@ -58,6 +58,13 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.full_refresh(spark, source_dir, default_warehouse(spark, source_dir, "full_refresh"))
 
 
+def stored_table_list(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the full refresh and list the tables it left in the catalog, by layer."""
+    warehouse = default_warehouse(spark, source_dir, "stored_table_list")
+    layers.full_refresh(spark, source_dir, warehouse)
+    return layers.stored_tables(warehouse)
+
+
 def _stored_silver(spark: SparkSession, source_dir: str, entity: str) -> DataFrame:
     warehouse = default_warehouse(spark, source_dir, schemas.silver_name(entity))
     layers.land_bronze(spark, source_dir, warehouse, entities=[entity])
@@ -387,6 +394,21 @@ def quality_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return layers.split_by_quality(default_warehouse(spark, source_dir, "quality_quarantine"), tables)
 
 
+def order_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    return forecast.order_forecast(_raw(spark, source_dir, "orders"))
+
+
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the customer master table."""
+    warehouse = default_warehouse(spark, source_dir, "customer_master")
+    warehouse.write(customers.customer_master(_raw(spark, source_dir, "customers")), "customer_master")
+    return warehouse.read("customer_master")
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    return customers.recommend_products(*(_raw(spark, source_dir, e) for e in ("orders", "order_items", "products")), n)
+
+
 # --- incremental load -----------------------------------------------------------
 
 
