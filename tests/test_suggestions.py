@@ -83,6 +83,11 @@ def test_recommendations_equal_a_plain_version(spark):
     assert found == _recommended(orders, items, stock, 6)
 
 
+def test_without_orders_nothing_is_recommended(spark):
+    tables = (spark.createDataFrame([], s) for s in (schemas.ORDERS, schemas.ORDER_ITEMS, schemas.PRODUCTS))
+    assert customers.recommend_products(*tables).collect() == []
+
+
 def test_the_list_of_stored_tables_comes_from_the_catalog(spark, tmp_path):
     source = made_up.write_tables(spark, tmp_path / "source")
     found = sorted(tuple(r) for r in Q.stored_table_list(spark, source).collect())
