@@ -92,7 +92,7 @@ def join_dimension(fact: DataFrame, dimension: DataFrame, key: str, how: str = "
     if fits_broadcast(dimension, broadcast_row_limit(dimension)):
         return fact.join(F.broadcast(dimension), key, how)
     hot = hot_keys(fact, key, hot_key_rows(fact))
-    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    is_hot = F.coalesce(F.col(key).isin([F.lit(value) for value in hot]), F.lit(False))
     if not hot or not fits_broadcast(dimension.where(is_hot), DEFAULT_BROADCAST_ROWS):
         return fact.hint("merge").join(dimension, key, how)
     hot_part = fact.where(is_hot).join(F.broadcast(dimension.where(is_hot)), key, how)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry import schemas
-from basketry.operators import customers, explore, forecast, joins, merge, quality, revenue
+from basketry.operators import baskets, customers, explore, forecast, joins, merge, quality, revenue
 from basketry.operators.silver import SILVER_BUILDERS
 from basketry.plans import layers
 from basketry.session import warehouse_root
@@ -331,7 +331,11 @@ def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
-    return customers.products_bought_together(_raw(spark, source_dir, "order_items"))
+    return baskets.products_bought_together(_raw(spark, source_dir, "order_items"))
+
+
+def basket_rules(spark: SparkSession, source_dir: str, min_orders: int = baskets.MIN_ORDERS) -> DataFrame:
+    return baskets.basket_rules(_raw(spark, source_dir, "order_items"), min_orders)
 
 
 # --- data quality ---------------------------------------------------------------

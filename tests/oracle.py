@@ -40,6 +40,8 @@ def _norm(value):
         return value.normalize() if value == value else "NaN"
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     return value
 
 

@@ -49,11 +49,6 @@ def test_rfm_scores(spark):
     ]
 
 
-def test_products_bought_together(spark):
-    # 7 and 8 meet in one of the three orders; each is in two
-    assert _rows(customers.products_bought_together(_items(spark)), "product_a") == [(7, 8, 1, 2, 2, 0.75)]
-
-
 def test_every_copy_of_a_row_is_kept_with_its_reasons(spark, monkeypatch):
     monkeypatch.setattr(quality, "COPIES_AT_ONCE", 3)
     df = spark.createDataFrame([(1, -1)] * 8 + [(2, 1), (3, None), (3, None)], "id int, amount int")
