@@ -178,7 +178,11 @@ def drop_contaminated(
     window_words: int = WINDOW_WORDS,
     block_windows: int = BLOCK_WINDOWS,
 ) -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns."""
+    """The documents in which no benchmark window occurs, with all their columns.
+
+    Null and empty texts have no words and stay, and an empty benchmark removes nothing.
+    Repeated rows stay or go together.
+    """
     at, schema = documents.columns.index(text_col), documents.schema
     for n, known in enumerate(_broadcast_blocks(_benchmark_texts(benchmark, item_col, item_text_col), window_words, block_windows)):
         if n:  # one block in memory at a time: the next pass starts from stored rows

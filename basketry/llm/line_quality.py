@@ -237,7 +237,10 @@ def score_documents(documents: DataFrame, model: Chain, id_col: str = "doc_id",
 
 
 def keep_good_documents(documents: DataFrame, model: Chain, text_col: str = "text", least: float = 0.5) -> DataFrame:
-    """The documents that score at least ``least``, with all their columns."""
+    """The documents that score at least ``least``, with all their columns.
+
+    Null and empty texts are judged as one empty line. Repeated rows stay or go together.
+    """
     at = documents.columns.index(text_col)
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.joins import join_dimension
 from basketry.session import materialize
 
 #: (host and path, verdict)
@@ -129,9 +130,10 @@ def judge_pages(pages: DataFrame, rules: Sequence[tuple[str, str]] = RULES, bloc
     judged = named.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     by_rule = F.col("fit.verdict")
     seeds = judged.where("host <> ''").groupBy("host").agg(F.count_if(by_rule == "allow").alias("allowed"), F.count_if(by_rule == "block").alias("blocked"))
-    scores = host_scores(host_edges(named), seeds).withColumnRenamed("host", "_host")
+    scores = host_scores(host_edges(named), seeds)
     blocked = F.col("distrust") >= block_share * (F.col("trust") + F.col("distrust"))
-    return judged.join(scores, F.col("host") == F.col("_host"), "left").select(
+    # a host may have a third of all pages
+    return join_dimension(judged.select("page_id", "host", "path", "fit"), scores, "host", "left").select(
         "page_id",
         "host",
         "path",
