@@ -2,6 +2,10 @@
 
 Every stage takes the documents that the one before kept, written as Parquet and read
 again, so that a lost executor never reaches back over more than one stage.
+
+Columns that no stage needs are passed on as they are. Null texts are
+treated as empty ones. Rows that repeat id and text are reduced to one with the other near
+copies. An empty table gives an empty mix.
 """
 
 from __future__ import annotations
