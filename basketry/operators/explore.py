@@ -56,11 +56,6 @@ def value_counts(df: DataFrame, column: str, count_name: str = "count") -> DataF
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    """One row with the number of rows."""
-    return df.agg(F.count(F.lit(1)).alias("row_count"))
-
-
 def sort_ascending(df: DataFrame, *keys: str) -> DataFrame:
     """Global sort on the keys, NULLs first."""
     return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])

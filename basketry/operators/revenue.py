@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from basketry import schemas
 from basketry.functions import columns as C
+from basketry.operators.explore import sort_ascending, sort_descending, value_counts
 from basketry.operators.joins import join_dimension, with_line_total
 from basketry.operators.ranking import rank_by, running_total
 
@@ -83,7 +84,7 @@ def revenue_by_category(items: DataFrame, products: DataFrame, categories: DataF
         _weighted(per_product, product_category, "product_id")
         .groupBy("category_name")
         .agg(_money_sum(REVENUE).alias(measure_name))
-        .orderBy(F.col(measure_name).desc_nulls_last())
+        .transform(sort_descending, measure_name)
     )
 
 
@@ -104,9 +105,7 @@ def revenue_per_customer(customers: DataFrame, orders: DataFrame, items: DataFra
 
 def revenue_by_customer(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue per (customer_id, name), ordered by customer_id; non-buyers absent."""
-    return revenue_per_customer(customers, orders, items).orderBy(
-        F.col("customer_id").asc_nulls_first(), F.col("name").asc_nulls_first()
-    )
+    return sort_ascending(revenue_per_customer(customers, orders, items), "customer_id", "name")
 
 
 def _monthly(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -120,9 +119,7 @@ def _monthly(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def revenue_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Revenue per (order_year, order_month) in time order, the NULL-date row first."""
-    return _monthly(orders, items).orderBy(
-        F.col("order_year").asc_nulls_first(), F.col("order_month").asc_nulls_first()
-    )
+    return sort_ascending(_monthly(orders, items), "order_year", "order_month")
 
 
 def delivered_revenue_by_month(orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -164,7 +161,7 @@ def compare_month_sums(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         both.groupBy(*_MONTH)
         .agg(amount(False).alias("revenue_before"), amount(True).alias("revenue_after"))
-        .orderBy(*(F.col(c).asc_nulls_first() for c in _MONTH))
+        .transform(sort_ascending, *_MONTH)
     )
 
 
@@ -211,7 +208,7 @@ def revenue_by_product(items: DataFrame, products: DataFrame) -> DataFrame:
     return (
         _weighted(per_product, named, "product_id")
         .select("product_id", "product_name", F.col(REVENUE).cast(schemas.MONEY_SUM).alias("total_revenue"))
-        .orderBy(F.col("total_revenue").desc_nulls_last())
+        .transform(sort_descending, "total_revenue")
     )
 
 
@@ -222,7 +219,7 @@ def units_by_product(items: DataFrame, products: DataFrame) -> DataFrame:
     return (
         _weighted(per_product, named, "product_id")
         .select("product_id", "product_name", F.col(REVENUE).cast("bigint").alias("total_quantity"))
-        .orderBy(F.col("total_quantity").desc_nulls_last())
+        .transform(sort_descending, "total_quantity")
     )
 
 
@@ -239,7 +236,7 @@ def revenue_by_seller(items: DataFrame, products: DataFrame, sellers: DataFrame)
         _weighted(per_product, listed, "product_id")
         .groupBy("seller_id", "seller_name")
         .agg(_money_sum(REVENUE).alias("total_revenue"))
-        .orderBy(F.col("total_revenue").desc_nulls_last())
+        .transform(sort_descending, "total_revenue")
     )
 
 
@@ -249,7 +246,7 @@ def payments_by_method(payments: DataFrame, status: str = schemas.PAYMENT_SUCCES
         payments.where(F.col("payment_status") == F.lit(status))
         .groupBy("payment_method")
         .agg(_money_sum("amount").alias("total_amount"))
-        .orderBy(F.col("total_amount").desc_nulls_last())
+        .transform(sort_descending, "total_amount")
     )
 
 
@@ -266,7 +263,7 @@ def order_status_summary(orders: DataFrame) -> DataFrame:
 
 def orders_by_status(orders: DataFrame) -> DataFrame:
     """Orders per exact status value, NULL as one group."""
-    return orders.groupBy("order_status").agg(F.count(F.lit(1)).alias("order_count"))
+    return value_counts(orders, "order_status", "order_count")
 
 
 def orders_per_customer(orders: DataFrame) -> DataFrame:

@@ -31,8 +31,6 @@ def test_limit_needs_an_order(spark):
 
 
 def test_counts(spark):
-    assert explore.row_count(_numbers(spark)).first().row_count == 4
-    assert explore.row_count(spark.createDataFrame([], "x int")).first().row_count == 0
     counts = {r.x: r["count"] for r in explore.value_counts(_numbers(spark).union(_numbers(spark)), "x").collect()}
     assert counts == {None: 2, 1: 2, 2: 2, 3: 2}
 
