@@ -1,5 +1,6 @@
 """Personal data spans against plain searches; all addresses and numbers are made up for the tests."""
 
+import hashlib
 import random
 import re
 
@@ -56,6 +57,17 @@ def test_patterns_find_what_a_plain_search_finds(spark):
     assert sorted(found, key=str) == sorted(((i, plain_search(t)) for i, t, *_ in rows), key=str)
 
 
+def test_the_report_counts_each_kind(spark):
+    texts = ["a@b.c d@e.f 1.2.3.4", "4111 1111 1111 1111", "+44 20 7946 0000, +44 20 7946 0001 and a@b.c", "1.2.3.4, 1.2.3.5, 1.2.3.6", "none", None]
+    found = personal_data.personal_data_report(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")).collect()
+    for row in found:
+        spans = plain_search(texts[row.doc_id])
+        assert tuple(row)[1:5] == tuple(sum(k == kind for k, *_ in spans) for kind in range(4))
+        written = ",".join(f"{personal_data.KINDS[k]}:{start}:{end}" for k, start, end in spans)
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+    assert len(found) == len(texts)
+
+
 @pytest.fixture(scope="module")
 def learnt(spark):
     """Spans of texts in which two numbers adjoin, in a corpus where most stand alone."""
