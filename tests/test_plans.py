@@ -4,7 +4,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketry.operators import joins
 from basketry.plans import queries as Q
 
 LAZY_REPORTS = [
@@ -125,3 +127,10 @@ def test_reports_with_sort_merge_joins_only(spark, sf001, name):
         assert problem is None, f"{name}: {problem}"
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_long_lists_count_as_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_TEXT", 1_000)
+    lists = spark.range(10).withColumn("similar", F.transform(F.sequence(F.lit(1), F.lit(100)), lambda x: F.struct(x.alias("product_id"))))
+    assert joins.fits_broadcast(lists.select("id"), 10)
+    assert not joins.fits_broadcast(lists, 10)
