@@ -171,21 +171,45 @@ def revenue_by_level(
     """Revenue and distinct orders for every choice among category, month and customer state.
 
     ``by_category``, ``by_month`` and ``by_state`` tell a level's own NULL values from those
-    that the level leaves out. Lines are first folded to one row per order and category.
+    that the level leaves out. An order's lines are folded to one row per category, its
+    copies and customers to one per month and state. In either set, the first row that an
+    order has of a value is marked, so that adding up marks counts each order once. Only
+    the sums per category, month and state are then added up to the other levels.
     """
     listed = copies_of(products.join(categories.select("category_id", "category_name"), "category_id"), "product_id", "category_name")
-    sold = join_dimension(line_revenue_by(items, "order_id", "product_id"), listed, "product_id")
-    sold = sold.groupBy("order_id", "category_name").agg(F.sum(_times(F.col(REVENUE), F.col(COPIES))).alias(REVENUE))
+    lines = with_line_total(items).where("order_id is not null").select("order_id", "product_id", "line_total")
+    sold = join_dimension(lines, listed, "product_id").groupBy("order_id", "category_name")
+    sold = sold.agg(F.sum(_times(F.col("line_total"), F.col(COPIES))).alias(REVENUE))
+
     month = F.trunc("order_date", "month").alias("month")
-    placed = copies_of(orders.where("customer_id is not null").select("order_id", "customer_id", month), "order_id", "customer_id", "month")
-    homes = copies_of(customers, "customer_id", "state").withColumnRenamed(COPIES, "_homes")
-    bought = placed.join(homes, "customer_id").join(sold, "order_id")
+    homes = copies_of(customers, "customer_id", "state")
+    placed = join_dimension(orders.where("order_id is not null").select("order_id", "customer_id", month), homes, "customer_id")
+    placed = placed.groupBy("order_id", "month", "state").agg(F.sum(COPIES).alias(COPIES))
+
+    def first(keys: Sequence[str], rest: Sequence[str]) -> Column:
+        return (F.row_number().over(Window.partitionBy("order_id", *keys).orderBy(*rest)) == 1).cast("int")
+
+    sold = sold.withColumn("_category", first([], ["category_name"]))
+    placed = placed.select("*", first(["state"], ["month"]).alias("_state"), first(["month"], ["state"]).alias("_month"), first([], ["month", "state"]).alias("_order"))
+    bought = placed.join(sold, "order_id")
     levels = ("category_name", "month", "state")
-    marks = [(F.grouping(c) == 0).alias(f"by_{name}") for c, name in zip(levels, ("category", "month", "state"))]
-    cube = bought.withColumn(REVENUE, F.col(REVENUE) * F.col(COPIES) * F.col("_homes")).cube(*levels)
-    total = cube.agg(*marks, _money_sum(REVENUE).alias("total_revenue"), F.count_distinct("order_id").alias("orders"))
+    marks = ("by_category", "by_month", "by_state")
+    place = {(True, True): F.lit(1), (True, False): F.col("_month"), (False, True): F.col("_state"), (False, False): F.col("_order")}
+    # for each level, what to add up so that each order counts once per combination of its values
+    once = {(True, *by): mark for by, mark in place.items()} | {(False, *by): mark * F.col("_category") for by, mark in place.items()}
+    names = [f"_orders_{i}" for i in range(len(once))]
+    sums = bought.groupBy(*levels).agg(
+        F.sum(F.col(REVENUE) * F.col(COPIES)).alias(REVENUE), *[F.sum(mark).alias(name) for mark, name in zip(once.values(), names)]
+    )
+    total = sums.cube(*levels).agg(
+        *[(F.grouping(c) == 0).alias(mark) for c, mark in zip(levels, marks)],
+        _money_sum(REVENUE).alias("total_revenue"),
+        *[F.sum(name).alias(name) for name in names],
+    )
+    is_level = [(F.struct(*marks) == F.struct(*map(F.lit, level)), name) for level, name in zip(once, names)]
+    total = total.withColumn("orders", F.coalesce(*[F.when(found, F.col(name)) for found, name in is_level]))
     # an empty table still has a grand total in SQL
-    return total.where("orders > 0").select("by_category", "by_month", "by_state", *levels, "total_revenue", "orders")
+    return total.where("orders > 0").select(*marks, *levels, "total_revenue", "orders")
 
 
 def customer_revenue_share(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:

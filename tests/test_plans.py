@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -134,3 +135,12 @@ def test_long_lists_count_as_large(spark, monkeypatch):
     lists = spark.range(10).withColumn("similar", F.transform(F.sequence(F.lit(1), F.lit(100)), lambda x: F.struct(x.alias("product_id"))))
     assert joins.fits_broadcast(lists.select("id"), 10)
     assert not joins.fits_broadcast(lists, 10)
+
+
+def _inputs(plan: str, node: str) -> list[str]:
+    return re.findall(rf"\) {node}\nInput[^\n]*", plan)
+
+
+def test_subtotals_come_from_sums_and_not_from_orders(spark, sf001):
+    repeated = _inputs(_plan(Q.revenue_by_level(spark, sf001)), "Expand")
+    assert repeated and not any("order_id" in columns for columns in repeated)
