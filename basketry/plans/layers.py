@@ -206,7 +206,7 @@ def refresh_delivered_revenue(warehouse: Warehouse) -> int:
     s = Silver(warehouse)
     landed = warehouse.read(schemas.bronze_name("orders"))
     changed = warehouse.read(LATEST_ORDER_CHANGES).where("order_id is not null").select("order_id")
-    touched = materialize(changed.union(warehouse.read(NEW_ORDERS).select("order_id")).distinct())
+    touched = joins.broadcast_if_small(materialize(changed.union(warehouse.read(NEW_ORDERS).select("order_id")).distinct()))
     lines = materialize(s.order_items.join(touched, "order_id", "left_semi").select("order_id", "line_total"))
     then = revenue.delivered_month_sums(landed.join(touched, "order_id", "left_semi"), lines)
     now = revenue.delivered_month_sums(s.orders.join(touched, "order_id", "left_semi"), lines)
@@ -223,7 +223,8 @@ def refresh_gold_details(warehouse: Warehouse) -> int:
     highest = merge.max_order_id(warehouse.read(schemas.bronze_name("orders")))  # one row
     added = s.orders.crossJoin(F.broadcast(highest)).where("max_order_id is null or order_id > max_order_id")
     changed = warehouse.read(LATEST_ORDER_CHANGES).where("order_id is not null")
-    touched = materialize(changed.select("order_id").union(added.select("order_id")).distinct())
+    # few beside the stored rows, which then stay where they are
+    touched = joins.broadcast_if_small(materialize(changed.select("order_id").union(added.select("order_id")).distinct()))
     renewed = joins.order_snowflake(
         s.customers,
         s.orders.join(touched, "order_id", "left_semi"),

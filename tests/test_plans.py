@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import joins
 from basketry.plans import queries as Q
+from basketry.sources.warehouse import Warehouse
 
 LAZY_REPORTS = [
     "customers_in_state", "orders_on_date", "lines_with_customer", "revenue_by_category", "revenue_by_customer",
@@ -144,3 +145,25 @@ def _inputs(plan: str, node: str) -> list[str]:
 def test_subtotals_come_from_sums_and_not_from_orders(spark, sf001):
     repeated = _inputs(_plan(Q.revenue_by_level(spark, sf001)), "Expand")
     assert repeated and not any("order_id" in columns for columns in repeated)
+
+
+def test_a_refresh_of_gold_details_shuffles_no_names(spark, sf001, monkeypatch):
+    plans = []
+    write = Warehouse.write
+
+    def explained(warehouse, df, name, *args):
+        if name == "gold_customer_orders_details":
+            plans.append(_plan(df))
+        return write(warehouse, df, name, *args)
+
+    monkeypatch.setattr(Warehouse, "write", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large tables
+    try:
+        Q.gold_details_refresh(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 2
+    for plan in plans:
+        moved = _inputs(plan, "Exchange")
+        assert moved and not any("product_name" in columns for columns in moved)
