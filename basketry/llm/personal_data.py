@@ -7,8 +7,8 @@ that could be personal, and boosted trees judge each by its format and surroundi
 
 The trees learn from the corpus itself: spans that the strict patterns found are written
 alone, beside one another and without country code, and of all spans proposed there only the true ones are
-right. At most ``TRAIN_SPANS`` spans of each kind are used. On examples kept apart, the
-lowest score is found from which on a kind's choices are right in ``PRECISION`` of all cases.
+right. Every different span is used; examples with equal features are counted, so that the
+trees learn from few rows however large the corpus is. On examples kept apart, the lowest score is found from which on a kind's choices are right in ``PRECISION`` of all cases.
 
 Everything runs in Spark's own functions and classifier.
 """
@@ -23,9 +23,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.operators.ranking import rank_by
 from basketry.session import materialize
 
-TRAIN_SPANS = 500
 PRECISION = 0.98
 CONTEXT_CHARS = 40
 
@@ -153,14 +153,14 @@ def _propose(stretches: DataFrame, keep: Sequence[str]) -> DataFrame:
     return spans.select("row", "start", "end", *keep, *(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in _FEATURES))
 
 
-def _examples(parts: DataFrame, train_spans: int) -> DataFrame:
+def _examples(parts: DataFrame) -> DataFrame:
     """Stretches of numbers made from found spans, with the ``truth``: kind, start and end of the right ones."""
-    in_order = Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value")
     distinct = parts.where(F.col("kind") > 0).groupBy("kind", "value", "whole").agg(F.min("before").alias("before"), F.min("after").alias("after"))
     plain = ~F.col("value").rlike(r"[+(]") & ~F.coalesce("whole", F.lit(False)) & (F.char_length(_digits(F.col("value"))) <= 19)
-    chosen = distinct.where((F.col("kind") < NUMBERS) | plain).withColumn("n", F.row_number().over(in_order)).where(F.col("n") <= train_spans)
-    chosen = materialize(chosen)
-    some = chosen.where(F.col("kind") < NUMBERS)
+    chosen = materialize(distinct.where((F.col("kind") < NUMBERS) | plain))
+    # neighbours are spans with the same place in their kind
+    some = chosen.where(F.col("kind") < NUMBERS).withColumn("order", F.struct(F.xxhash64("value"), "value"))
+    some = materialize(rank_by(some, "order", ["kind"], descending=False, rank_col="n").drop("order"))
     size = F.char_length("value")
 
     def right(*spans: tuple[Column, Column, Column]) -> Column:
@@ -189,23 +189,24 @@ def _score(spans: DataFrame, model: GBTClassificationModel) -> DataFrame:
     return scored.drop("_features", "rawPrediction", "probability", "prediction")
 
 
-def learn_to_judge(parts: DataFrame, train_spans: int = TRAIN_SPANS, precision: float = PRECISION) -> tuple[GBTClassificationModel, DataFrame] | None:
+def learn_to_judge(parts: DataFrame, precision: float = PRECISION) -> tuple[GBTClassificationModel, DataFrame] | None:
     """Trees that score proposed spans, and the lowest score (``cutoff``) to trust for each ``kind``.
 
     ``parts`` has ``kind``, ``value``, ``before`` and ``after`` of the spans and stretches
     that the patterns found, and whether a stretch is one span as a ``whole``. None if they hold no right or no wrong example.
     """
     is_right = F.exists("truth", lambda t: (t["kind"] == F.col("kind")) & (t["start"] == F.col("start")) & (t["end"] == F.col("end")))
-    examples = _propose(_examples(parts, train_spans), ["truth"]).withColumn("label", is_right.cast("double")).drop("truth")
-    examples = materialize(examples.coalesce(2))
-    held_out = F.pmod(F.xxhash64("row"), F.lit(4)) == 0
-    seen = examples.where(~held_out)
+    examples = _propose(_examples(parts), ["truth"]).withColumn("label", is_right.cast("double"))
+    examples = examples.withColumn("held_out", F.pmod(F.xxhash64("row"), F.lit(4)) == 0)
+    examples = materialize(examples.groupBy(*_FEATURES, "label", "held_out").agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    seen = examples.where(~F.col("held_out"))
     if seen.select("label").distinct().count() < 2:
         return None
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(seen)
-    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.4, seed=11).fit(vectors).setFeaturesCol("_features")
-    # a few thousand rows at most
-    steps = _score(examples.where(held_out), model).groupBy("kind", "score").agg(F.sum("label").alias("right"), F.count("*").alias("all"))
+    model = GBTClassifier(maxIter=8, maxDepth=4, stepSize=0.4, seed=11, weightCol="weight").fit(vectors).setFeaturesCol("_features")
+    # a few thousand rows at most, since the trees tell only so many cases apart
+    steps = _score(examples.where("held_out"), model).groupBy("kind", "score")
+    steps = steps.agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"))
     from_top = Window.partitionBy("kind").orderBy(F.desc("score"))
     steps = steps.withColumn("share", F.sum("right").over(from_top) / F.sum("all").over(from_top))
     trusted = steps.where((F.col("share") >= precision) & (F.col("score") >= 0.5))
@@ -252,9 +253,7 @@ def _choose(spans: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def find_personal_data(
-    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", train_spans: int = TRAIN_SPANS, precision: float = PRECISION
-) -> DataFrame:
+def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", precision: float = PRECISION) -> DataFrame:
     """Every document with its ``spans``: kind, start, end and whether the trees added it.
 
     ``spans`` is an array of (kind, start, end, added), in order, where ``kind`` numbers
@@ -279,7 +278,7 @@ def find_personal_data(
 
     known = parts.where(F.col("kind") < NUMBERS)
     spans = known.select("row", "kind", "start", "end", F.lit(False).alias("added"))
-    if learnt := learn_to_judge(parts, train_spans, precision):
+    if learnt := learn_to_judge(parts, precision):
         model, cutoffs = learnt
         judged = _score(_propose(parts.where((F.col("kind") == NUMBERS) & ~F.col("whole")), []), model).join(F.broadcast(cutoffs), "kind")  # a row for each kind
         added = _choose(judged.where("score >= cutoff").withColumn("kind", F.col("kind").cast("int")), known)

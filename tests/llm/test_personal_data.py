@@ -94,6 +94,13 @@ def test_other_numbers_are_left_alone(learnt):
     assert not any(s.added for i in range(240) for s in found[i])
 
 
+def test_all_spans_are_learnt_from(spark):
+    dice = random.Random(6)
+    values = {".".join(str(dice.randrange(1, 255)) for _ in range(4)) for _ in range(1_200)}
+    parts = spark.createDataFrame([(1, v, "from ", " on", None) for v in values], "kind int, value string, before string, after string, whole boolean")
+    assert values <= {r.value for r in personal_data._examples(parts).collect()}
+
+
 def test_a_corpus_without_numbers_and_an_empty_one(spark):
     documents = spark.createDataFrame([(1, "plain words"), (None, None)], "doc_id bigint, text string")
     assert [tuple(r)[1:5] for r in personal_data.personal_data_report(documents).collect()] == [(0, 0, 0, 0)] * 2
